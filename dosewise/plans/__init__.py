@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 _HERE = os.path.dirname(__file__)
 
@@ -11,7 +12,9 @@ def reference_sql(name: str) -> str:
     """Plain SQL (DuckDB dialect) stating what the plan ``name`` returns, at the
     default evaluation date, over the source tables registered under their names."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+        text = fh.read()
+    # ``{{other}}`` stands for the full text of another statement, used as a subquery.
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m.group(1)), text)
 
 
 def reference_sql_names() -> list[str]:
