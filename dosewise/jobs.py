@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dosewise.plans import cohort as cohort_plans
 from dosewise.plans import codes as code_plans
+from dosewise.plans import course as course_plans
 from dosewise.plans import eligibility as eligibility_plans
 from dosewise.plans import events as event_plans
 from dosewise.plans import status as status_plans
@@ -78,3 +79,15 @@ def incorrect_vaccines(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
 
 def lockout_history(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return eligibility_plans.lockout_history(_events(spark, source_dir, as_of))
+
+
+def course_events(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return course_plans.course_events(load_sources(spark, source_dir), as_of)
+
+
+def course_eligibility(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return course_plans.course_eligibility(load_sources(spark, source_dir), as_of)
+
+
+def course_status_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return course_plans.course_status_report(load_sources(spark, source_dir), as_of)
