@@ -27,7 +27,7 @@ from dosewise.functions.labels import (
 from dosewise.operators.broadcast import bounded_broadcast
 from dosewise.operators.expand import expand_counts
 from dosewise.plans.codes import incompatible_tokens, lookup_counts
-from dosewise.plans.cohort import cohort_counts
+from dosewise.plans.cohort import MAX_AGE_DAYS, cohort_counts
 from dosewise.plans.eligibility import (
     ELIGIBILITY_COLUMNS,
     currently_eligible,
@@ -109,11 +109,15 @@ def course_code_map(schedule: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def classified_course_events(sources: Sources, as_of) -> DataFrame:
+def classified_course_events(
+    sources: Sources, as_of, max_age_days: int = MAX_AGE_DAYS, extra_keys: dict | None = None
+) -> DataFrame:
     """Course events before numbering: one row per (patient, birth date, code, date,
-    course) with its repeat count in ``Events``."""
+    course, any ``extra_keys``) with its repeat count in ``Events``."""
     cmap = bounded_broadcast(course_code_map(sources.schedule, sources.codes))
-    obs = cohort_observation_counts(sources, as_of, cmap.select("Code").distinct())
+    obs = cohort_observation_counts(
+        sources, as_of, cmap.select("Code").distinct(), max_age_days, extra_keys
+    )
     ev = obs.join(cmap, obs["CoreConceptId"] == cmap["Code"])
     age = age_in_days("DateOfBirth", "EventDate")
     wrong = F.col("IsToken") & F.col("EventDate").isNotNull() & (age <= F.col("CourseMaxAgeDays"))
@@ -136,11 +140,33 @@ def classified_course_events(sources: Sources, as_of) -> DataFrame:
             ),
             F.when(F.col("Wrong"), F.col("Explanation")).alias("IncompleteReason"),
             F.col("Code").alias("CodeUsed"),
+            *(extra_keys or {}).keys(),
             (F.col("Rows") * F.col("LookupRows")).alias("Events"),
         )
     )
 
 
+def _correct() -> F.Column:
+    return (F.col("EventType") == ADMINISTRATION) & (F.col("IncorrectVaccine") == "No")
+
+
+def number_administrations(events: DataFrame) -> DataFrame:
+    """Correct administrations with ``Before``, the number of earlier ones of the same
+    patient and course, and ``PrevDate``, the date of the folded row before.
+
+    Order: date (undated last), then code, then birth date of the cohort row.
+    """
+    w = Window.partitionBy(*COURSE_KEY).orderBy(
+        F.col("EventDate").asc_nulls_last(), "CodeUsed", "DateOfBirth"
+    )
+    return (
+        events.where(_correct())
+        .withColumn("Before", F.sum("Events").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("Before", F.coalesce("Before", F.lit(0)))
+        .withColumn("PrevDate", F.lag("EventDate").over(w))
+    )
+
+
 def sequence_doses(events: DataFrame) -> DataFrame:
     """Gives each event its dose label and out-of-schedule flag.
 
@@ -150,15 +176,8 @@ def sequence_doses(events: DataFrame) -> DataFrame:
     earlier administrations covers ranks ``s+1 .. s+n`` and splits into at most
     one row per dose.
     """
-    correct = (F.col("EventType") == ADMINISTRATION) & (F.col("IncorrectVaccine") == "No")
-    w = Window.partitionBy(*COURSE_KEY).orderBy(
-        F.col("EventDate").asc_nulls_last(), "CodeUsed", "DateOfBirth"
-    )
-    numbered = (
-        events.where(correct)
-        .withColumn("Before", F.sum("Events").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("Before", F.coalesce("Before", F.lit(0)))
-    )
+    correct = _correct()
+    numbered = number_administrations(events)
     k, s, n = F.col("CourseDoses"), F.col("Before"), F.col("Events")
     per_dose = F.transform(
         F.sequence(F.lit(1), k.cast("int")),
@@ -184,13 +203,17 @@ def sequence_doses(events: DataFrame) -> DataFrame:
                 & ((age < dose["EligibleAgeFromDays"]) | (age > dose["MaximumAgeDays"]))
             ),
         )
+        .withColumn("Pos", F.col("Slot.Pos"))
         .withColumn("Events", F.col("Slot.N"))
-        .drop("Slot", "Before")
+        .drop("Slot")
     )
     other_rows = (
         events.where(~correct)
         .withColumn("DoseNumber", F.element_at("Doses", 1)["DoseNumber"])
         .withColumn("OutOfSchedule", F.lit("No"))
+        .withColumn("Before", F.lit(None).cast("long"))
+        .withColumn("PrevDate", F.lit(None).cast("date"))
+        .withColumn("Pos", F.lit(1))
     )
     return correct_rows.unionByName(other_rows)
 

@@ -29,7 +29,7 @@ from dosewise.functions.labels import ADMINISTRATION, NO, YES, yes_no
 from dosewise.operators.broadcast import bounded_broadcast
 from dosewise.operators.expand import expand_counts
 from dosewise.plans.codes import dose_code_map
-from dosewise.plans.cohort import cohort_counts
+from dosewise.plans.cohort import MAX_AGE_DAYS, cohort_counts
 from dosewise.sources.tables import Sources, active
 
 EVENT_COLUMNS = [
@@ -47,27 +47,32 @@ EVENT_COLUMNS = [
 ]
 
 
-def observation_counts(observations: DataFrame, code_keys: DataFrame) -> DataFrame:
+def observation_counts(observations: DataFrame, code_keys: DataFrame, extra_keys: dict | None = None) -> DataFrame:
     """Active observations whose code is in ``code_keys.Code``, one row per
-    (patient, code, date) with ``ObsRows`` repeats."""
+    (patient, code, date, any ``extra_keys``) with ``ObsRows`` repeats."""
     obs = active(observations)
+    extra = [c.alias(n) for n, c in (extra_keys or {}).items()]
     return (
         obs.join(code_keys, obs["CoreConceptId"] == code_keys["Code"], "left_semi")
-        .groupBy("LDSBusinessId", "CoreConceptId", "ClinicalEffectiveDate")
+        .groupBy("LDSBusinessId", "CoreConceptId", "ClinicalEffectiveDate", *extra)
         .agg(F.count(F.lit(1)).alias("ObsRows"))
     )
 
 
-def cohort_observation_counts(sources: Sources, as_of, code_keys: DataFrame) -> DataFrame:
+def cohort_observation_counts(
+    sources: Sources, as_of, code_keys: DataFrame, max_age_days: int = MAX_AGE_DAYS,
+    extra_keys: dict | None = None,
+) -> DataFrame:
     """Folded observations joined to the folded cohort; ``Rows`` multiplies both counts."""
-    obs = observation_counts(sources.observations, code_keys)
-    cohort = cohort_counts(sources.patients, as_of)
+    obs = observation_counts(sources.observations, code_keys, extra_keys)
+    cohort = cohort_counts(sources.patients, as_of, max_age_days)
     return obs.join(cohort, "LDSBusinessId").select(
         "LDSBusinessId",
         "DateOfBirth",
         "AgeInDays",
         "CoreConceptId",
         F.col("ClinicalEffectiveDate").alias("EventDate"),
+        *(extra_keys or {}).keys(),
         (F.col("ObsRows") * F.col("CohortRows")).alias("Rows"),
     )
 
