@@ -77,15 +77,8 @@ def cohort_observation_counts(
     )
 
 
-def event_counts(sources: Sources, as_of) -> DataFrame:
-    """The event log with repeats folded into ``Events``.
-
-    Besides the published columns it keeps ``DateOfBirth`` and ``AgeInDays`` of the
-    producing cohort row and the role flags ``IsAdministeredCode``/``IsDrugCode``.
-    """
-    code_map = bounded_broadcast(dose_code_map(sources.schedule, sources.codes))
-    code_keys = code_map.select("Code").distinct()
-    obs = cohort_observation_counts(sources, as_of, code_keys)
+def classify_events(obs: DataFrame, code_map: DataFrame) -> DataFrame:
+    """Classifies cohort observation rows (``Rows`` repeats each) against the dose-code map."""
     ev = obs.join(code_map, obs["CoreConceptId"] == code_map["Code"])
     incorrect = F.col("IsIncorrect")
     return ev.select(
@@ -113,6 +106,17 @@ def event_counts(sources: Sources, as_of) -> DataFrame:
     )
 
 
+def event_counts(sources: Sources, as_of) -> DataFrame:
+    """The event log with repeats folded into ``Events``.
+
+    Besides the published columns it keeps ``DateOfBirth`` and ``AgeInDays`` of the
+    producing cohort row and the role flags ``IsAdministeredCode``/``IsDrugCode``.
+    """
+    code_map = bounded_broadcast(dose_code_map(sources.schedule, sources.codes))
+    code_keys = code_map.select("Code").distinct()
+    return classify_events(cohort_observation_counts(sources, as_of, code_keys), code_map)
+
+
 def vaccine_events(sources: Sources, as_of) -> DataFrame:
     """The classified event log, one row per event, repeats kept."""
     return expand_counts(event_counts(sources, as_of).select(*EVENT_COLUMNS, "Events"), "Events")

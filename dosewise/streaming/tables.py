@@ -1,0 +1,94 @@
+"""Versioned result tables that streaming jobs update once per micro-batch.
+
+A table is a folder of immutable versions. Micro-batch ``b`` writes its whole
+new state into a fresh folder and then records it in a small commit file named
+after ``b``. Readers take the highest committed batch. A batch that is replayed
+after a failure writes a new folder and rewrites its own commit file, so the
+stored table never shows a half-written batch, a replay never double counts,
+and nothing written earlier is deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _commit_dir(root: str) -> str:
+    return f"{root.rstrip('/')}/_commits"
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Folder of the highest committed batch (below ``before`` if given), or None."""
+    fs, p, jvm = _fs(spark, _commit_dir(root))
+    if not fs.exists(p):
+        return None
+    best = None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if not name.isdigit():
+            continue
+        b = int(name)
+        if before is not None and b >= before:
+            continue
+        if best is None or b > best[0]:
+            best = (b, st.getPath())
+    if best is None:
+        return None
+    stream = fs.open(best[1])
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> str:
+    """Writes ``df`` as the state after ``batch_id`` and commits it."""
+    spark = df.sparkSession
+    folder = f"{root.rstrip('/')}/v{batch_id:012d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    fs, p, jvm = _fs(spark, f"{_commit_dir(root)}/{batch_id:012d}")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(folder.encode("utf-8")))
+    finally:
+        out.close()
+    return folder
+
+
+def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
+    folder = latest_version(spark, root)
+    if folder is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def committed_versions(spark: SparkSession, root: str, up_to: int | None = None) -> list[str]:
+    """Folders of every committed batch (at most ``up_to``), in batch order."""
+    fs, p, jvm = _fs(spark, _commit_dir(root))
+    if not fs.exists(p):
+        return []
+    batches = sorted(
+        int(st.getPath().getName()) for st in fs.listStatus(p) if st.getPath().getName().isdigit()
+    )
+    out = []
+    for b in batches:
+        if up_to is not None and b > up_to:
+            continue
+        out.append(latest_version(spark, root, before=b + 1))
+    return out
+
+
+def upsert(previous: DataFrame, changed: DataFrame, keys: list[str], touched: DataFrame | None = None) -> DataFrame:
+    """``previous`` with every key in ``touched`` (default: the keys present in
+    ``changed``) replaced by ``changed``'s rows for it."""
+    touched = changed.select(*keys).distinct() if touched is None else touched.select(*keys).distinct()
+    return previous.join(touched, keys, "left_anti").unionByName(changed)
