@@ -17,13 +17,26 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
+def _cached_count(df: DataFrame, limit: int) -> int:
+    """Row count up to ``limit + 1``, remembered per session for the same plan over
+    the same files, so repeated jobs over one rule table count it once."""
+    spark = df.sparkSession
+    cache = getattr(spark, "_dosewise_row_counts", None)
+    if cache is None:
+        cache = {}
+        spark._dosewise_row_counts = cache
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    if key not in cache:
+        cache[key] = df.limit(limit + 1).count()
+    return cache[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The count stops reading once it passes the limit, so a large input costs one
     bounded scan, not a full one.
     """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
+    if _cached_count(df, max_rows) <= max_rows:
         return F.broadcast(df)
     return df

@@ -27,7 +27,8 @@ from dosewise.functions.labels import (
     doses_required,
 )
 from dosewise.operators.expand import expand_counts
-from dosewise.plans.eligibility import eligibility_counts
+from dosewise.plans.cohort import cohort_counts
+from dosewise.plans.eligibility import eligibility_grid
 from dosewise.plans.events import event_counts, is_correct_administration, is_incorrect
 from dosewise.sources.tables import Sources
 
@@ -108,7 +109,9 @@ def report_fields(required: Column) -> list[Column]:
 def status_report_counts(sources: Sources, as_of) -> DataFrame:
     """Report rows with their repeat count in ``Rows``, before expansion."""
     events = event_counts(sources, as_of)
-    grid = eligibility_counts(sources, as_of, events)
+    # The report reads no lockout column of the eligibility grid, so it starts
+    # from the bare grid: the event log is then aggregated exactly once.
+    grid = eligibility_grid(cohort_counts(sources.patients, as_of), sources.schedule)
     summary = dose_summaries(events)
     joined = grid.join(summary, list(KEY), "left")
     # One report row per administration of the key, split by its flag; at least one.
