@@ -18,16 +18,16 @@ def _sql_path(name: str) -> str:
     raise KeyError(name)
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """Plain SQL (DuckDB dialect) stating what the query ``name`` returns, at the
     default evaluation date, over the source tables registered under their names."""
     with open(_sql_path(name), encoding="utf-8") as fh:
         text = fh.read()
     # ``{{other}}`` stands for the full text of another statement, used as a subquery.
-    return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m.group(1)), text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: plain_sql(m.group(1)), text)
 
 
-def reference_sql_names() -> list[str]:
+def plain_sql_names() -> list[str]:
     """Names of the published queries that have a statement (helpers start with ``_``)."""
     return sorted(
         f[:-4] for d in _SQL_DIRS for f in os.listdir(d) if f.endswith(".sql") and not f.startswith("_")
