@@ -26,7 +26,7 @@ from dosewise.functions.labels import (
     YES,
     doses_required,
 )
-from dosewise.operators.expand import expand_counts
+from dosewise.operators.expand import DEFAULT_CHUNK_ROWS, expand_counts
 from dosewise.plans.cohort import cohort_counts
 from dosewise.plans.eligibility import eligibility_grid
 from dosewise.plans.events import event_counts, is_correct_administration, is_incorrect
@@ -139,13 +139,13 @@ def status_report_counts(sources: Sources, as_of) -> DataFrame:
     )
 
 
-def ordered_report(counted: DataFrame, tiebreak: list[str]) -> DataFrame:
+def ordered_report(counted: DataFrame, tiebreak: list[str], chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Expands ``Rows`` and sorts by patient then vaccine name.
 
     The extra sort keys and the copy index only let the range partitioner split
     one patient's many identical rows over several partitions.
     """
-    rows = expand_counts(counted, "Rows", copy_col="_copy")
+    rows = expand_counts(counted, "Rows", copy_col="_copy", chunk_rows=chunk_rows)
     return rows.orderBy("LDSBusinessId", "VaccineName", *tiebreak, "_copy").select(*REPORT_COLUMNS)
 
 

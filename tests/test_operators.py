@@ -59,3 +59,25 @@ def test_stratified_sample_is_roughly_uniform(spark):
         hits.update(r["i"] for r in stratified_sample(df, "s", 20, seed, ["s", "i"]).collect())
     # Each row is expected 4 times in 40 draws of 20 out of 200.
     assert max(hits.values()) <= 14 and len(hits) > 150
+
+
+def test_ordered_report_keeps_a_hot_patient_whole_and_sorted(spark):
+    from dosewise.plans.status import REPORT_COLUMNS, ordered_report
+
+    # One made-up patient with far more repeats than a chunk, between two others.
+    counted = spark.createDataFrame(
+        [("A", "Flu", "Completed", None, "No", None, None, "X", 1, 2),
+         ("HOT", "Flu", "Completed", None, "No", None, None, "X", 1, 5000),
+         ("HOT", "Alpha", "Missed", None, "Yes", None, None, "Y", 2, 700),
+         ("Z", "Flu", "Eligible and Due", None, "No", None, None, None, 1, 1)],
+        "LDSBusinessId string, VaccineName string, VaccinationStatus string, DateVaccinated date, "
+        "OutOfSchedule string, NextEligibleDate date, IncompleteReason string, CodeUsed string, "
+        "VaccineID int, Rows long",
+    )
+    out = ordered_report(counted, ["VaccineID", "OutOfSchedule"], chunk_rows=64)
+    got = out.collect()
+    assert out.columns == REPORT_COLUMNS
+    assert Counter((r["LDSBusinessId"], r["VaccineName"]) for r in got) == Counter(
+        {("A", "Flu"): 2, ("HOT", "Flu"): 5000, ("HOT", "Alpha"): 700, ("Z", "Flu"): 1})
+    keys = [(r["LDSBusinessId"], r["VaccineName"]) for r in got]
+    assert keys == sorted(keys)
