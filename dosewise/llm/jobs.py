@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosewise.llm import lexicon, licenses, packing, secrets, similar, toxicity
+from dosewise.llm import archives, fingerprints, lexicon, licenses, neighbours, packing, secrets, similar, toxicity, wrappers
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -33,3 +33,19 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_documents(_read(spark, folder, "documents"))
+
+
+def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
+    return fingerprints.fingerprint_report(_read(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.archive_round_trip(_read(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return wrappers.extract_pages(_read(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbours.every_fiftieth(_read(spark, folder, "embeddings"))
