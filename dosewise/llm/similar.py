@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosewise.llm.components import connected_components
@@ -107,6 +107,11 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 _OWN = ("_size", "_one", "_two", "_prefix", "_matches", "_weight")
 
 
+def _may_link(a: Column, b: Column, most: Column, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` with at most ``most`` common shingles can be similar enough."""
+    return (a + b) * percent <= (100 + percent) * F.least(a, b, most)
+
+
 def _linked(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole shingle sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("_row")).distinct()
@@ -156,28 +161,36 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
              .withColumn("holders", F.count("*").over(of)).where("holders > 1"))
     posts = stored(posts.drop("holders", "_weight"), "postings")
 
-    star = (posts.where("_row <> leader").groupBy("_row", "leader").agg(F.count("*").alias("n"))
+    size = posts.select(F.col("_row").alias("leader"), F.col("_size").alias("size_b")).distinct()
+    star = (posts.where("_row <> leader").groupBy("_row", "leader")
+            .agg(F.count("*").alias("n"), F.max("at").alias("last"), F.first("_size").alias("size_a"))
+            .join(size, "leader").where(_may_link(F.col("size_a"), F.col("size_b"), F.col("size_a") - F.col("last") - 1 + F.col("n"), percent))
             .groupBy("_row").agg(F.max(F.struct("n", "leader")).alias("m"))
             .select(F.col("_row").alias("a"), F.col("m.leader").alias("b")))
     near = stored(_linked(stored(star, "first-pairs"), rows, words, percent), "first-links")
     joined = connected_components(near)
 
-    first = posts.groupBy("_row").agg(F.min("at").alias("lost"))
-    known = first.join(joined.withColumnRenamed("node", "_row"), "_row", "left").select(
+    known = posts.groupBy("_row").agg(F.min("at").alias("lost")).join(
+        joined.withColumnRenamed("node", "_row"), "_row", "left").select(
         "_row", "lost", F.coalesce("component", "_row").alias("component"))
     open_posts = posts.drop("leader").join(known, "_row")
     mixed_shingles = (open_posts.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                       .where("x <> y").select("shingle"))
     open_posts = stored(open_posts.join(mixed_shingles, "shingle"), "open-postings")
     side = lambda s: open_posts.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in (
-        "_row", "_size", "_matches", "lost", "component")])
-    enough = (F.col("_size_a") + F.col("_size_b")) * percent <= (100 + percent) * F.least(
-        F.col("_size_a") - F.col("lost_a"), F.col("_size_b") - F.col("lost_b"))
+        "_row", "_size", "_matches", "at", "lost", "component")])
+    a, b = F.col("_size_a"), F.col("_size_b")
+    # Up to the last shingle that two prefixes share, whatever they do not share is
+    # missing from the other set as a whole.
+    most = F.least(F.col("a_size") - F.col("last_a"), F.col("b_size") - F.col("last_b")) - 1 + F.col("n")
     rest = (side("a").join(side("b"), "shingle")
-            .where((F.col("_row_a") < F.col("_row_b")) & (F.col("component_a") != F.col("component_b")) & enough)
+            .where((F.col("_row_a") < F.col("_row_b")) & (F.col("component_a") != F.col("component_b"))
+                   & _may_link(a, b, F.least(a - F.col("lost_a"), b - F.col("lost_b")), percent))
             .groupBy(F.col("_row_a").alias("a"), F.col("_row_b").alias("b"))
-            .agg(F.count("*").alias("n"), F.min(F.least("_matches_a", "_matches_b")).alias("asked"))
-            .where("n >= asked").select("a", "b"))
+            .agg(F.count("*").alias("n"), F.min(F.least("_matches_a", "_matches_b")).alias("asked"),
+                 F.max("at_a").alias("last_a"), F.max("at_b").alias("last_b"),
+                 F.first("_size_a").alias("a_size"), F.first("_size_b").alias("b_size"))
+            .where((F.col("n") >= F.col("asked")) & _may_link(F.col("a_size"), F.col("b_size"), most, percent)).select("a", "b"))
     links = near.unionByName(_linked(stored(rest, "further-pairs"), rows, words, percent))
     groups = stored(connected_components(links), "groups")
 
