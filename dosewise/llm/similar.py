@@ -180,11 +180,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     side = lambda s: open_posts.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in (
         "_row", "_size", "_matches", "at", "lost", "component")])
     a, b = F.col("_size_a"), F.col("_size_b")
+    # The smaller set shares more of itself, so fewer of its shingles need to be met.
+    short = b - F.ceil(b * 2 * percent / (100 + percent)) + F.col("_matches_b")
+    larger = (a > b) | ((a == b) & (F.col("_row_a") < F.col("_row_b")))
     # Up to the last shingle that two prefixes share, whatever they do not share is
     # missing from the other set as a whole.
     most = F.least(F.col("a_size") - F.col("last_a"), F.col("b_size") - F.col("last_b")) - 1 + F.col("n")
     rest = (side("a").join(side("b"), "shingle")
-            .where((F.col("_row_a") < F.col("_row_b")) & (F.col("component_a") != F.col("component_b"))
+            .where(larger & (F.col("at_b") < short) & (F.col("component_a") != F.col("component_b"))
                    & _may_link(a, b, F.least(a - F.col("lost_a"), b - F.col("lost_b")), percent))
             .groupBy(F.col("_row_a").alias("a"), F.col("_row_b").alias("b"))
             .agg(F.count("*").alias("n"), F.min(F.least("_matches_a", "_matches_b")).alias("asked"),
