@@ -17,12 +17,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.tables import filesystem, new_folder, unique_name
+from dosewise.llm.tables import filesystem, new_folder, stored, unique_name
 
-LEXICON_WORDS = 1 << 16
+LEXICON_WORDS = 1 << 17
 # Text parts remembered per worker, and words counted before a task passes them
 # on; only memory and speed depend on these.
-PARTS_KEPT = 400_000
+PARTS_KEPT = 600_000
 WORDS_HELD = 300_000
 
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -48,8 +48,8 @@ class Vocabulary:
         shown = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
         byte = {c: b for b, c in shown.items()}
         self.of_byte = [ids[shown[b]] for b in range(256)]
-        # Merges are tried by rank; a merged pair's rank and id go together.
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(spec["model"]["merges"])}
+        # Merges are tried by rank; a number holds the rank and, in its low bits, the merged id.
+        self.merges = {(ids[a], ids[b]): rank << 32 | ids[a + b] for rank, (a, b) in enumerate(spec["model"]["merges"])}
         self.bytes = {i: bytes(byte[c] for c in token) for token, i in ids.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
@@ -57,15 +57,15 @@ class Vocabulary:
     def merge(self, word: bytes) -> list[int]:
         """Ids of a word: the pair of least rank is merged first, the leftmost of equals."""
         ids = [self.of_byte[b] for b in word]
-        none = (1 << 60, -1)
+        none = 1 << 62
         get = self.merges.get
         ranks = [get(pair, none) for pair in zip(ids, ids[1:])]
         while ranks:
             best = min(ranks)
-            if best is none:
+            if best == none:
                 break
             at = ranks.index(best)
-            ids[at: at + 2] = [best[1]]
+            ids[at: at + 2] = [best & 0xFFFFFFFF]
             del ranks[at]
             if at:
                 ranks[at - 1] = get((ids[at - 1], ids[at]), none)
@@ -137,16 +137,17 @@ class Lexicon:
             tables.append(view[at: at + 4 * size].cast("I"))
             at += 4 * size
         self.first, self.target, self.skip, self.final, self.start, self.ids = tables
-        self.labels_at = at
+        self.labels = bytes(view[at: at + n_labels])
 
     def get(self, word: bytes) -> list[int] | None:
-        state, number, base, find = self.root, 0, self.labels_at, self.data.find
-        for i in range(len(word)):
-            arc = find(word[i: i + 1], base + self.first[state], base + self.first[state + 1]) - base
+        state, number = self.root, 0
+        first, target, skip, find = self.first, self.target, self.skip, self.labels.find
+        for byte in word:
+            arc = find(byte, first[state], first[state + 1])
             if arc < 0:
                 return None
-            number += self.skip[arc]
-            state = self.target[arc]
+            number += skip[arc]
+            state = target[arc]
         if not self.final[state]:
             return None
         return self.ids[self.start[number]: self.start[number + 1]].tolist()
@@ -163,7 +164,7 @@ class Encoder(dict):
         super().__init__()
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.token = {str(i): b for i, b in vocabulary.bytes.items()}
-        self.ids_of = lru_cache(PARTS_KEPT)(self._ids_of)
+        self.ids_of = lru_cache(WORDS_HELD)(self._ids_of)
 
     def _ids_of(self, word: str) -> list[int]:
         raw = word.encode()
@@ -205,7 +206,7 @@ class Encoder(dict):
 
 
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> DataFrame:
-    """The ``n`` most frequent words of all texts, with their counts; ties go to the smaller word."""
+    """The most frequent words of all texts with their counts, ``n`` at most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
 
@@ -225,8 +226,18 @@ def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> DataFrame:
                     yield counted()
         yield counted()
 
-    return (docs.select("text").mapInArrow(run, "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n))
+    counts = stored(docs.select("text").mapInArrow(run, "word string, n long")
+                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    # The words from some frequency on, by a histogram of frequencies: a sort for the
+    # first n would send n words of every partition to the driver.
+    level = F.floor(F.log2("n") * 16)
+    size, least = 0, None
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), key=lambda r: -r.level):
+        size += row["count"]
+        if size > n:
+            break
+        least = row.level
+    return counts.where(level >= least) if least is not None else counts.limit(0)
 
 
 def publish_lexicon(docs: DataFrame, tokenizer_path: str, n: int = LEXICON_WORDS) -> str:
