@@ -10,7 +10,6 @@ YES, NO = "Yes", "No"
 ADMINISTRATION = "Administration"
 CONTRAINDICATED = "Contraindicated"
 DECLINED = "Declined"
-OTHER = "Other"
 
 # Status labels of the report, in the order the ladder tests them.
 STATUS_CONTRAINDICATED = "Contraindicated"

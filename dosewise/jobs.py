@@ -36,20 +36,26 @@ from dosewise.storage import new_table_path
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 
+def _as_view(result: DataFrame, name: str) -> DataFrame:
+    """Registers a core result under its published view name, so that SQL can use it next."""
+    result.createOrReplaceTempView(views.VIEW_NAMES[name])
+    return result
+
+
 def patient_cohort(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return cohort_plans.patient_cohort(load_sources(spark, source_dir).patients, as_of)
 
 
 def vaccine_events(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return event_plans.vaccine_events(load_sources(spark, source_dir), as_of)
+    return _as_view(event_plans.vaccine_events(load_sources(spark, source_dir), as_of), "events")
 
 
 def eligible_vaccinations(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return eligibility_plans.eligible_vaccinations(load_sources(spark, source_dir), as_of)
+    return _as_view(eligibility_plans.eligible_vaccinations(load_sources(spark, source_dir), as_of), "eligibility")
 
 
 def vaccination_status_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return status_plans.vaccination_status_report(load_sources(spark, source_dir), as_of)
+    return _as_view(status_plans.vaccination_status_report(load_sources(spark, source_dir), as_of), "report")
 
 
 def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,7 +283,7 @@ def lookup_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schedule_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_plans.schedule_checks(load_sources(spark, source_dir).schedule)
+    return quality_plans.schedule_checks(load_sources(spark, source_dir, checked=False).schedule)
 
 
 def data_quality_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

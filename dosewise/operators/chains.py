@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.session import checkpoint_dir
+from dosewise.storage import new_table_path
 
 
 def chain_starts(links: DataFrame, node: str, next_node: str) -> DataFrame:
@@ -49,7 +49,7 @@ def chain_starts(links: DataFrame, node: str, next_node: str) -> DataFrame:
             F.col("Bad").alias("LBad"),
         )
         # Settled nodes keep their state; the rest adopt the state of where they got to.
-        state = state.join(F.broadcast(look), F.col("To") == F.col("LNode"), "left").select(
+        state = state.join(look, F.col("To") == F.col("LNode"), "left").select(
             "Node",
             F.when(F.col("Done"), F.col("To")).otherwise(F.col("LTo")).alias("To"),
             F.when(F.col("Done"), F.col("Steps")).otherwise(F.col("Steps") + F.col("LSteps")).alias("Steps"),
@@ -57,10 +57,11 @@ def chain_starts(links: DataFrame, node: str, next_node: str) -> DataFrame:
             (F.col("Bad") | F.coalesce(F.when(~F.col("Done"), F.col("LBad")), F.lit(False))
              | F.col("To").isNull()).alias("Bad"),
         )
-        # Each round reads the previous state twice; a reliable checkpoint in the
-        # cluster's shared folder keeps the plan from doubling round after round.
-        if checkpoint_dir(state.sparkSession):
-            state = state.checkpoint(eager=True)
+        # Each round reads the previous state twice; a stored table keeps the plan
+        # from doubling round after round.
+        path = new_table_path(state.sparkSession, "chain-walk")
+        state.write.parquet(path)
+        state = state.sparkSession.read.schema(state.schema).parquet(path)
     ok = F.col("Done") & ~F.col("Bad")
     return state.select(
         F.col("Node").alias(node),

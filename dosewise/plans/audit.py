@@ -54,7 +54,7 @@ def missed_dose_propensity(sources: Sources, as_of, prior_weight: float = PRIOR_
     due = due_now_list(sources, as_of)
     scored = (
         due.join(per_patient, "LDSBusinessId", "left")
-        .join(F.broadcast(per_dose), "VaccineID", "left")
+        .join(per_dose, "VaccineID", "left")
         .withColumn("ClosedWindows", F.coalesce("ClosedWindows", F.lit(0)))
         .withColumn("LapsedWindows", F.coalesce("LapsedWindows", F.lit(0)))
         .withColumn("PriorRate", F.coalesce("DoseLapseRate", overall, F.lit(0.0)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.functions.labels import ADMINISTRATION, CONTRAINDICATED, DECLINED, OTHER
+from dosewise.functions.labels import ADMINISTRATION, CONTRAINDICATED, DECLINED
 from dosewise.operators.broadcast import bounded_broadcast
 from dosewise.sources.tables import active
 
@@ -77,8 +77,7 @@ def dose_code_map(schedule: DataFrame, codes: DataFrame) -> DataFrame:
         "DoseNumber",
         F.when((code == adm) | (code == drug), F.lit(ADMINISTRATION))
         .when(code == contra, F.lit(CONTRAINDICATED))
-        .when(code == dec, F.lit(DECLINED))
-        .otherwise(F.lit(OTHER))
+        .otherwise(F.lit(DECLINED))
         .alias("EventType"),
         (code == adm).alias("IsAdministeredCode"),
         F.coalesce(code == drug, F.lit(False)).alias("IsDrugCode"),

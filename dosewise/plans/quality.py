@@ -84,7 +84,7 @@ def schedule_checks(schedule: DataFrame) -> DataFrame:
     ids = schedule.select(F.col("VaccineID").alias("TargetID")).distinct()
     dangling = (
         schedule.where(F.col("NextDoseVaccineID").isNotNull())
-        .join(F.broadcast(ids), F.col("NextDoseVaccineID") == F.col("TargetID"), "left_anti")
+        .join(ids, F.col("NextDoseVaccineID") == F.col("TargetID"), "left_anti")
         .select("VaccineID", F.lit("dangling_next_dose").alias("Problem"))
     )
     missing_role = F.lit(False)
@@ -92,7 +92,7 @@ def schedule_checks(schedule: DataFrame) -> DataFrame:
         missing_role = missing_role | F.col(c).isNull() | (F.col(c) == "")
     lo, hi, to = F.col("EligibleAgeFromDays"), F.col("MaximumAgeDays"), F.col("EligibleAgeToDays")
     bad_window = F.coalesce((lo > hi) | (lo > to), F.lit(True))
-    untrimmed = F.exists(incompatible_tokens(), lambda t: t != F.trim(t))
+    untrimmed = F.exists(incompatible_tokens(), lambda t: t.rlike(r"^\s|\s$"))
     checks = F.filter(
         F.array(
             F.when(missing_role, F.lit("missing_role_code")),

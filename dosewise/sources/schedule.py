@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dosewise.plans.codes import incompatible_tokens
 from dosewise.sources.schemas import SCHEDULE
+from dosewise.sources.tables import check_schedule
 
 SCHEDULE_LOAD_COLUMNS = [
     "VaccineID",
@@ -24,22 +24,8 @@ def load_schedule(schedule: DataFrame) -> DataFrame:
     """All 21 schedule columns plus ``IncompatibleCodes``, the wrong-product list as an
     array of untrimmed tokens (empty for a null or empty list).
 
-    The rows are checked inside the plan: a null or repeated ``VaccineID``, or a
-    null ``EligibleAgeFromDays`` or ``MaximumAgeDays``, makes the job fail when it
-    runs, so no partial result is ever produced.
+    The rows are checked before anything is returned, so a schedule with a null or
+    repeated ``VaccineID`` or a missing age limit fails whatever is read from it.
     """
-    repeats = F.count(F.lit(1)).over(Window.partitionBy("VaccineID"))
-    problem = (
-        F.when(F.col("VaccineID").isNull(), F.lit("schedule row without VaccineID"))
-        .when(repeats > 1, F.concat(F.lit("VaccineID repeated: "), F.col("VaccineID").cast("string")))
-        .when(F.col("EligibleAgeFromDays").isNull() | F.col("MaximumAgeDays").isNull(),
-              F.concat(F.lit("age limits missing on VaccineID "), F.col("VaccineID").cast("string")))
-    )
-    checked = schedule.select(*SCHEDULE.fieldNames()).withColumn("_problem", problem)
-    guarded_id = (
-        F.when(F.col("_problem").isNotNull(), F.raise_error(F.col("_problem")).cast("int"))
-        .otherwise(F.col("VaccineID"))
-        .alias("VaccineID")
-    )
-    rest = [c for c in SCHEDULE.fieldNames() if c != "VaccineID"]
-    return checked.select(guarded_id, *rest, incompatible_tokens().alias("IncompatibleCodes"))
+    check_schedule(schedule)
+    return schedule.select(*SCHEDULE.fieldNames(), incompatible_tokens().alias("IncompatibleCodes"))

@@ -18,7 +18,11 @@ from dosewise.sources import schemas
 
 def _read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     # A declared schema on a Parquet read makes Spark check each file footer
-    # against it, so a column of the wrong type fails instead of being coerced.
+    # against it, so a column of the wrong type fails instead of being coerced. A
+    # missing column would be read as nulls, so the names are compared here.
+    missing = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
     return spark.read.schema(schema).parquet(path)
 
 
@@ -80,10 +84,32 @@ class Sources:
         return replace(self, observations=self.observations.where(condition))
 
 
-def load_sources(spark: SparkSession, source_dir: str) -> Sources:
+def check_schedule(schedule: DataFrame) -> None:
+    """Raises ``ValueError`` if a ``VaccineID`` is null or repeated, or an age limit is missing."""
+    no_limit = F.col("EligibleAgeFromDays").isNull() | F.col("MaximumAgeDays").isNull()
+    bad = (
+        schedule.groupBy("VaccineID")
+        .agg(F.count(F.lit(1)).alias("Rows"), F.max(no_limit).alias("NoLimit"))
+        .where(F.col("VaccineID").isNull() | (F.col("Rows") > 1) | F.col("NoLimit"))
+        .orderBy("VaccineID")
+        .first()
+    )
+    if bad is None:
+        return
+    if bad["VaccineID"] is None:
+        raise ValueError("schedule row without VaccineID")
+    problem = "is repeated" if bad["Rows"] > 1 else "lacks an age limit"
+    raise ValueError(f"schedule: VaccineID {bad['VaccineID']} {problem}")
+
+
+def load_sources(spark: SparkSession, source_dir: str, checked: bool = True) -> Sources:
     """Reads ``patients``, ``observations``, ``codes_lut`` and ``immunisation_schedule``
-    Parquet tables from one folder."""
-    return Sources(
+    Parquet tables from one folder.
+
+    Every result depends on the schedule, so a schedule that breaks
+    :func:`check_schedule` is refused here, unless ``checked`` is false.
+    """
+    sources = Sources(
         patients=read_patients(spark, os.path.join(source_dir, "patients.parquet")),
         observations=read_observations(
             spark, os.path.join(source_dir, "observations.parquet")
@@ -93,6 +119,9 @@ def load_sources(spark: SparkSession, source_dir: str) -> Sources:
             spark, os.path.join(source_dir, "immunisation_schedule.parquet")
         ),
     )
+    if checked:
+        check_schedule(sources.schedule)
+    return sources
 
 
 def active(df: DataFrame) -> DataFrame:

@@ -31,13 +31,15 @@ DOSE_COUNT_KEYS = ["VaccineID", "EventMonth"]
 LOCKOUT_KEYS = ["LDSBusinessId", "VaccineID"]
 
 
-def observation_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Observations arriving as Parquet files in ``path``, oldest file first."""
-    return (
-        spark.readStream.schema(schemas.OBSERVATIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def observation_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Observations arriving as Parquet files in ``path``, oldest file first.
+
+    A micro-batch takes all files that have arrived, unless ``files_per_batch`` is set.
+    """
+    reader = spark.readStream.schema(schemas.OBSERVATIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def stream_event_counts(observations: DataFrame, sources: Sources, as_of) -> DataFrame:

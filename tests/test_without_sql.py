@@ -129,8 +129,8 @@ def test_schedule_load_fails_on_repeated_id(spark, folder):
     rows = schedule_rows()
     rows.append(dict(rows[0]))  # a repeated VaccineID, made up for the test
     src = sources(spark, [], [], schedule=rows)
-    with pytest.raises(Exception):
-        load_schedule(src.schedule).collect()
+    with pytest.raises(ValueError, match="repeated"):
+        load_schedule(src.schedule)
     ok = load_schedule(sources(spark, [], []).schedule).collect()
     assert [r["IncompatibleCodes"] for r in sorted(ok, key=lambda r: r["VaccineID"])] == [
         ["OLD_ADM", "IC_DRUG"], ["OLD_ADM", " IC_DRUG"], []]
@@ -140,3 +140,11 @@ def test_register_views_exposes_three_views(spark, folder):
     report = jobs.register_views(spark, folder)
     assert report.count() == spark.table("VaccinationStatusReport").count()
     assert spark.table("VaccineEvents").count() > 0 and spark.table("EligibleVaccinations").count() > 0
+
+
+def test_core_jobs_register_their_views(spark, folder):
+    for job, view in ((jobs.vaccine_events, "VaccineEvents"), (jobs.eligible_vaccinations, "EligibleVaccinations"),
+                      (jobs.vaccination_status_report, "VaccinationStatusReport")):
+        spark.catalog.dropTempView(view)
+        result = job(spark, folder)
+        assert spark.table(view).count() == result.count() > 0
