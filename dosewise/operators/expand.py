@@ -2,10 +2,9 @@
 
 Plans carry repeated events as one row with a count. Outputs that must list
 every repeat expand those counts at the end. A single count may be huge (a test
-record with hundreds of thousands of identical events), so counts above
-``chunk_rows`` are first cut into chunks, the chunks are hash-partitioned over a
-fixed number of partitions, and only then turned into rows. No task ever
-generates more than ``chunk_rows`` rows from one input row, whatever the skew.
+record with hundreds of thousands of identical events), so every count is first
+cut into chunks of at most ``chunk_rows``, the chunks are hash-partitioned, and
+only then turned into rows. What moves is the folded rows, never the repeats.
 """
 
 from __future__ import annotations
@@ -32,24 +31,15 @@ def expand_counts(
     carries its position 0..count-1 within its input row, which gives a sort a
     tiebreak that can split even a single hot group across range partitions.
     """
-    spark = df.sparkSession
-    n = F.col(count_col)
-    small = df.where((n > 0) & (n <= chunk_rows)).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), (n - 1).cast("long")))
-    )
-    chunk = F.lit(chunk_rows).cast("long")
-    big = (
-        df.where(n > chunk_rows)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk).cast("long"))))
-        .withColumn("_size", F.least(chunk, n - F.col("_chunk") * chunk))
+    n, chunk = F.col(count_col).cast("long"), F.lit(chunk_rows).cast("long")
+    # Counts of zero leave an empty list of chunks.
+    starts = F.when(n > 0, F.sequence(F.lit(0).cast("long"), n - 1, chunk))
+    out = (
+        df.withColumn("_start", F.explode(starts))
         # An explicit partition count keeps adaptive execution from coalescing
         # the (byte-wise tiny) chunk rows back into one partition.
-        .repartition(_partitions(spark), F.col("_chunk"), F.xxhash64(*[F.col(c) for c in df.columns]))
-        .withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_size") - 1)))
-        .withColumn("_copy", F.col("_chunk") * chunk + F.col("_i"))
-        .drop("_chunk", "_size", "_i")
+        .repartition(_partitions(df.sparkSession), F.xxhash64("_start", *[F.col(c) for c in df.columns]))
+        .withColumn("_copy", F.explode(F.sequence("_start", F.least(F.col("_start") + chunk, n) - 1)))
+        .drop("_start", count_col)
     )
-    out = small.unionByName(big).drop(count_col)
-    if copy_col is None:
-        return out.drop("_copy")
-    return out.withColumnRenamed("_copy", copy_col)
+    return out.withColumnRenamed("_copy", copy_col) if copy_col else out.drop("_copy")

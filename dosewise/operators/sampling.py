@@ -1,13 +1,10 @@
-"""Exact stratified sampling without replacement, without a per-stratum sort.
+"""Exact stratified sampling without replacement by one ranked window.
 
-Every row gets a pseudo-random priority from a hash of its content and a seed;
-a stratum's sample is its ``k`` rows of lowest priority, which is a uniform
-sample without replacement. Sorting a whole stratum (which may hold a third of
-all rows) in one task is avoided: a first pass counts each stratum, a filter
-keeps only rows whose priority falls under a threshold expected to leave about
-``4k`` rows per stratum, and the ``k`` lowest are picked among those. If a
-stratum keeps fewer than ``k`` rows while holding more, its threshold doubles
-and the filter runs again, so the result is always exact.
+Every row gets a pseudo-random priority from a hash of its content and a seed; a
+stratum's sample is its ``k`` rows of lowest priority, which is a uniform sample
+without replacement. Because only ranks up to ``k`` are kept, Spark ranks within
+each task first and moves at most ``k`` rows per task and stratum, so a stratum
+that holds a third of all rows is never gathered in one place.
 """
 
 from __future__ import annotations
@@ -15,32 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-OVERSAMPLE = 4.0
-
-
-def _priority(cols: list[str], seed: int) -> F.Column:
-    # xxhash64 is uniform over 64-bit integers; map it to [0, 1).
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return (h.cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-
 
 def stratified_sample(df: DataFrame, stratum: str, k: int, seed: int, identity: list[str]) -> DataFrame:
     """``min(k, n_s)`` rows of each stratum ``s``; ``identity`` columns must tell rows apart."""
-    pri = df.withColumn("_p", _priority(identity, seed))
-    sizes = {r[stratum]: r["n"] for r in df.groupBy(stratum).agg(F.count(F.lit(1)).alias("n")).collect()}
-    # The strata are the few distinct values of a status column; their sizes are
-    # a small dict on the driver.
-    frac = {s: min(1.0, OVERSAMPLE * k / n) for s, n in sizes.items()}
-    while True:
-        cond = F.lit(False)
-        for s, f in frac.items():
-            cond = cond | ((F.col(stratum) == F.lit(s)) & (F.col("_p") < F.lit(f)))
-        kept = pri.where(cond)
-        got = {r[stratum]: r["n"] for r in kept.groupBy(stratum).agg(F.count(F.lit(1)).alias("n")).collect()}
-        short = [s for s in frac if got.get(s, 0) < min(k, sizes[s]) and frac[s] < 1.0]
-        if not short:
-            break
-        for s in short:
-            frac[s] = min(1.0, frac[s] * 2)
-    w = Window.partitionBy(stratum).orderBy("_p", *identity)
-    return kept.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_p", "_r")
+    priority = F.xxhash64(F.lit(seed), *identity)
+    lowest = Window.partitionBy(stratum).orderBy("_priority", *identity)
+    return (
+        df.withColumn("_priority", priority)
+        .withColumn("_rank", F.row_number().over(lowest))
+        .where(F.col("_rank") <= k)
+        .drop("_priority", "_rank")
+    )

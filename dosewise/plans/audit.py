@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from dosewise.functions.dates import as_date
 from dosewise.operators.expand import expand_counts
 from dosewise.operators.sampling import stratified_sample
+from dosewise.plans.cohort import cohort_counts
 from dosewise.plans.course import course_status_counts
 from dosewise.plans.due import acted_on_keys, due_now_list
-from dosewise.plans.eligibility import eligibility_counts
+from dosewise.plans.eligibility import eligibility_grid
 from dosewise.plans.events import event_counts
 from dosewise.plans.status import KEY, REPORT_COLUMNS
 from dosewise.sources.tables import Sources
@@ -22,8 +23,10 @@ PRIOR_WEIGHT = 5.0
 
 def sample_status_audit(sources: Sources, as_of, k: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """``min(k, n)`` course report rows per status, uniformly without replacement."""
-    rows = expand_counts(course_status_counts(sources, as_of).select(*REPORT_COLUMNS, "Rows"), "Rows", copy_col="_copy")
-    return stratified_sample(rows, "VaccinationStatus", k, seed, REPORT_COLUMNS + ["_copy"]).select(*REPORT_COLUMNS)
+    # Cohort rows of one id with different birth dates can have equal report rows.
+    identity = [*REPORT_COLUMNS, "DateOfBirth"]
+    rows = expand_counts(course_status_counts(sources, as_of).select(*identity, "Rows"), "Rows", copy_col="_copy")
+    return stratified_sample(rows, "VaccinationStatus", k, seed, [*identity, "_copy"]).select(*REPORT_COLUMNS)
 
 
 def missed_dose_propensity(sources: Sources, as_of, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
@@ -38,7 +41,7 @@ def missed_dose_propensity(sources: Sources, as_of, prior_weight: float = PRIOR_
     """
     as_of = as_date(as_of)
     events = event_counts(sources, as_of)
-    grid = eligibility_counts(sources, as_of, events).select(*KEY, "AgeInDays", "MaximumAgeDays").distinct()
+    grid = eligibility_grid(cohort_counts(sources.patients, as_of), sources.schedule)
     closed = (
         grid.where(F.col("AgeInDays") > F.col("MaximumAgeDays"))
         .select(*KEY)

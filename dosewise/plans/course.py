@@ -151,23 +151,23 @@ def _correct() -> F.Column:
 
 
 def number_administrations(events: DataFrame) -> DataFrame:
-    """Correct administrations with ``Before``, the number of earlier ones of the same
-    patient and course, and ``PrevDate``, the date of the folded row before.
+    """Events with ``Before``, the number of earlier correct administrations of the same
+    patient and course, and ``PrevDate``, the date of the last of them.
 
     Order: date (undated last), then code, then birth date of the cohort row.
     """
-    w = Window.partitionBy(*COURSE_KEY).orderBy(
-        F.col("EventDate").asc_nulls_last(), "CodeUsed", "DateOfBirth"
-    )
-    return (
-        events.where(_correct())
-        .withColumn("Before", F.sum("Events").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("Before", F.coalesce("Before", F.lit(0)))
-        .withColumn("PrevDate", F.lag("EventDate").over(w))
+    earlier = (
+        Window.partitionBy(*COURSE_KEY)
+        .orderBy(F.col("EventDate").asc_nulls_last(), "CodeUsed", "DateOfBirth")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    return events.withColumns({
+        "Before": F.coalesce(F.sum(F.when(_correct(), F.col("Events"))).over(earlier), F.lit(0)),
+        "PrevDate": F.max(F.when(_correct(), F.col("EventDate"))).over(earlier),
+    })
 
 
-def sequence_doses(events: DataFrame) -> DataFrame:
+def sequence_doses(events: DataFrame, schedule: DataFrame) -> DataFrame:
     """Gives each event its dose label and out-of-schedule flag.
 
     The nth correct administration of a patient and course, by date (undated
@@ -176,8 +176,6 @@ def sequence_doses(events: DataFrame) -> DataFrame:
     earlier administrations covers ranks ``s+1 .. s+n`` and splits into at most
     one row per dose.
     """
-    correct = _correct()
-    numbered = number_administrations(events)
     k, s, n = F.col("CourseDoses"), F.col("Before"), F.col("Events")
     per_dose = F.transform(
         F.sequence(F.lit(1), k.cast("int")),
@@ -191,35 +189,29 @@ def sequence_doses(events: DataFrame) -> DataFrame:
             .alias("N"),
         ),
     )
+    slots = F.when(_correct(), F.filter(per_dose, lambda x: x["N"] > 0)).otherwise(
+        F.array(F.struct(F.lit(1).alias("Pos"), n.cast("long").alias("N")))
+    )
+    # The doses of a course are attached behind the window, so they are not shuffled.
+    doses = bounded_broadcast(courses(schedule).select("VaccineName", "Doses"))
     dose = F.element_at("Doses", F.col("Slot.Pos"))
     age = age_in_days("DateOfBirth", "EventDate")
-    correct_rows = (
-        numbered.withColumn("Slot", F.explode(F.filter(per_dose, lambda x: x["N"] > 0)))
-        .withColumn("DoseNumber", dose["DoseNumber"])
-        .withColumn(
-            "OutOfSchedule",
-            yes_no(
-                F.col("EventDate").isNotNull()
-                & ((age < dose["EligibleAgeFromDays"]) | (age > dose["MaximumAgeDays"]))
-            ),
-        )
-        .withColumn("Pos", F.col("Slot.Pos"))
-        .withColumn("Events", F.col("Slot.N"))
-        .drop("Slot")
-    )
-    other_rows = (
-        events.where(~correct)
-        .withColumn("DoseNumber", F.element_at("Doses", 1)["DoseNumber"])
-        .withColumn("OutOfSchedule", F.lit("No"))
-        .withColumn("Before", F.lit(None).cast("long"))
-        .withColumn("PrevDate", F.lit(None).cast("date"))
-        .withColumn("Pos", F.lit(1))
+    late = (age < dose["EligibleAgeFromDays"]) | (age > dose["MaximumAgeDays"])
+    return (
+        number_administrations(events.drop("Doses"))
+        .withColumn("Slot", F.explode(slots))
+        .join(doses, "VaccineName")
+        .withColumns({
+            "DoseNumber": dose["DoseNumber"],
+            "OutOfSchedule": yes_no(_correct() & F.col("EventDate").isNotNull() & late),
+            "Events": F.col("Slot.N"),
+        })
+        .drop("Slot", "Doses")
     )
-    return correct_rows.unionByName(other_rows)
 
 
 def course_event_counts(sources: Sources, as_of) -> DataFrame:
-    return sequence_doses(classified_course_events(sources, as_of))
+    return sequence_doses(classified_course_events(sources, as_of), sources.schedule)
 
 
 def course_events(sources: Sources, as_of) -> DataFrame:
@@ -262,5 +254,14 @@ def course_status_counts(sources: Sources, as_of, events: DataFrame | None = Non
     )
 
 
+def course_statuses(sources: Sources, as_of) -> DataFrame:
+    """Status of each cohort row and course reached.
+
+    A status depends on no dose label, so the events are not numbered for it.
+    """
+    events = classified_course_events(sources, as_of).withColumn("OutOfSchedule", F.lit("No"))
+    return course_status_counts(sources, as_of, events).select(*COURSE_KEY, "VaccinationStatus", "Rows")
+
+
 def course_status_report(sources: Sources, as_of) -> DataFrame:
     return ordered_report(course_status_counts(sources, as_of).drop("DateOfBirth", "AgeInDays"), [])

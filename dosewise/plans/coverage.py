@@ -14,7 +14,7 @@ from dosewise.functions.dates import as_date
 from dosewise.functions.labels import STATUS_COMPLETED, STATUS_CONTRAINDICATED, STATUS_DECLINED
 from dosewise.operators.broadcast import bounded_broadcast
 from dosewise.plans.cohort import cohort_counts
-from dosewise.plans.course import COURSE_KEY, course_event_counts, course_status_counts, courses
+from dosewise.plans.course import COURSE_KEY, course_event_counts, course_statuses, courses
 from dosewise.plans.eligibility import eligibility_counts
 from dosewise.plans.events import event_counts, is_correct_administration
 from dosewise.sources.tables import Sources
@@ -66,7 +66,7 @@ def _count_true(c: str) -> F.Column:
 
 
 def coverage_by_course(sources: Sources, as_of) -> DataFrame:
-    per = _course_patient_status(course_status_counts(sources, as_of))
+    per = _course_patient_status(course_statuses(sources, as_of))
     return (
         per.groupBy("VaccineName")
         .agg(F.count(F.lit(1)).alias("Reached"), _count_true("IsCompleted").alias("Completed"))
@@ -75,7 +75,7 @@ def coverage_by_course(sources: Sources, as_of) -> DataFrame:
 
 
 def decline_contra_rates(sources: Sources, as_of) -> DataFrame:
-    per = _course_patient_status(course_status_counts(sources, as_of))
+    per = _course_patient_status(course_statuses(sources, as_of))
     return (
         per.groupBy("VaccineName")
         .agg(
@@ -89,7 +89,7 @@ def decline_contra_rates(sources: Sources, as_of) -> DataFrame:
 
 
 def coverage_by_birth_year(sources: Sources, as_of) -> DataFrame:
-    per = _course_patient_status(course_status_counts(sources, as_of))
+    per = _course_patient_status(course_statuses(sources, as_of))
     years = (
         cohort_counts(sources.patients, as_of)
         .select("LDSBusinessId", F.year("DateOfBirth").alias("BirthYear"))

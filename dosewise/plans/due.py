@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dosewise.functions.dates import add_days, as_date, date_lit
 from dosewise.operators.broadcast import bounded_broadcast
 from dosewise.plans.cohort import cohort_counts
-from dosewise.plans.eligibility import eligibility_counts
+from dosewise.plans.eligibility import eligibility_counts, eligibility_grid
 from dosewise.plans.events import event_counts, is_correct_administration, is_incorrect
 from dosewise.plans.status import KEY
 from dosewise.operators.expand import expand_counts
@@ -30,7 +30,10 @@ def acted_on_keys(events: DataFrame) -> DataFrame:
 def due_now_list(sources: Sources, as_of) -> DataFrame:
     as_of = as_date(as_of)
     events = event_counts(sources, as_of)
-    grid = eligibility_counts(sources, as_of, events).where(F.col("CurrentlyEligible") == "Yes")
+    # A lockout comes from a wrong product, which is acted on: the bare grid is enough.
+    grid = eligibility_grid(cohort_counts(sources.patients, as_of), sources.schedule).where(
+        F.col("AgeInDays") <= F.col("MaximumAgeDays")
+    )
     open_doses = grid.join(acted_on_keys(events), list(KEY), "left_anti")
     days_left = (F.col("MaximumAgeDays") - F.col("AgeInDays")).cast("int")
     return (
@@ -69,7 +72,7 @@ def upcoming_due(sources: Sources, as_of, horizon_days: int = DEFAULT_HORIZON_DA
 def overdue_doses(sources: Sources, as_of) -> DataFrame:
     as_of = as_date(as_of)
     events = event_counts(sources, as_of)
-    grid = eligibility_counts(sources, as_of, events).where(
+    grid = eligibility_grid(cohort_counts(sources.patients, as_of), sources.schedule).where(
         F.col("AgeInDays") > F.col("MaximumAgeDays")
     )
     return (

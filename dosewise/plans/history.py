@@ -1,24 +1,24 @@
 """Reports as of past dates: what was dated and recorded by then.
 
 A point-in-time report keeps only observations dated on or before the date and
-recorded (in UTC) by its end. Many dates at once (a monthly series) are not
-computed as many separate pipelines: each folded event row is tagged with the
-first report date that can see it, fanned out to the later dates through a
-literal array, and summarised per date, patient and course in one aggregate.
+recorded (in UTC) by its end. A monthly series is not computed month by month:
+each folded event and each patient is noted only in the months in which it
+starts and stops to count, and running sums turn these changes into the state
+of every month. Its cost does not depend on the number of months.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosewise.functions.dates import as_date, end_of_day_utc, first_of_months, utc_date
 from dosewise.functions.labels import ADMINISTRATION, CONTRAINDICATED, DECLINED
 from dosewise.operators.broadcast import bounded_broadcast
 from dosewise.plans.cohort import MAX_AGE_DAYS, cohort_counts
-from dosewise.plans.course import COURSE_KEY, classified_course_events, course_status_counts, courses
+from dosewise.plans.course import COURSE_KEY, classified_course_events, course_statuses, courses
 from dosewise.plans.coverage import share
 from dosewise.plans.status import vaccination_status_report
 from dosewise.sources.tables import Sources
@@ -38,7 +38,7 @@ def point_in_time_status(sources: Sources, as_of) -> DataFrame:
 
 
 def _status_sets(sources: Sources, as_of, tag: str) -> DataFrame:
-    rep = course_status_counts(known_by(sources, as_of), as_of)
+    rep = course_statuses(known_by(sources, as_of), as_of)
     return rep.groupBy(*COURSE_KEY).agg(
         F.array_sort(F.collect_set("VaccinationStatus")).alias(f"Set{tag}"),
         F.max("VaccinationStatus").alias(f"Status{tag}"),
@@ -56,55 +56,70 @@ def status_changes(sources: Sources, from_date, to_date) -> DataFrame:
     )
 
 
-def _first_visible_month(visible: F.Column) -> F.Column:
-    """The first first-of-month date on or after ``visible``."""
-    return F.add_months(F.trunc(F.date_sub(visible, 1), "month"), 1)
+def _month_from(day: F.Column) -> F.Column:
+    """The first first-of-month date on or after ``day``."""
+    return F.add_months(F.trunc(F.date_sub(day, 1), "month"), 1)
 
 
 def monthly_coverage_series(sources: Sources, start, end) -> DataFrame:
     """Course completion coverage at the first of each month from ``start`` to ``end``."""
     months = first_of_months(start, end)
-    last = months[-1]
-    span = (last - months[0]).days
+    first, last = months[0], months[-1]
+    # Every patient who is in the cohort on some report date.
+    max_age = MAX_AGE_DAYS + (last - first).days
+    crs = bounded_broadcast(courses(sources.schedule).select("VaccineName", "CourseDoses", "CourseFromDays"))
+    none = F.lit(0).cast("long")
+
     visible = F.greatest(F.col("ClinicalEffectiveDate"), utc_date("RecordedAt"))
     dated = sources.filter_observations(F.col("ClinicalEffectiveDate").isNotNull())
-    # Every patient who is in the cohort on some report date; the age bound is
-    # applied per date below.
-    ev = classified_course_events(
-        dated, last, max_age_days=MAX_AGE_DAYS + span,
-        extra_keys={"VisibleFrom": _first_visible_month(visible)},
-    )
-    month_arr = F.array(*[F.lit(m) for m in months])
-    per_date = F.explode(month_arr).alias("AsOf")
-    in_cohort = F.datediff(F.col("AsOf"), F.col("DateOfBirth")) < MAX_AGE_DAYS
     correct = (F.col("EventType") == ADMINISTRATION) & (F.col("IncorrectVaccine") == "No")
     blocking = (F.col("IncorrectVaccine") == "Yes") | F.col("EventType").isin(DECLINED, CONTRAINDICATED)
-    per_patient = (
-        ev.select("*", per_date)
-        .where((F.col("AsOf") >= F.col("VisibleFrom")) & in_cohort)
-        .groupBy("AsOf", *COURSE_KEY, "CourseDoses")
-        .agg(
-            F.sum(F.when(correct, F.col("Events"))).alias("Correct"),
-            F.max(blocking).alias("Blocked"),
-        )
-        .where(~F.col("Blocked") & (F.col("Correct") >= F.col("CourseDoses")))
-        .select("AsOf", *COURSE_KEY, F.lit(1).alias("Done"))
+    events = classified_course_events(dated, last, max_age, extra_keys={"From": _month_from(visible)}).select(
+        *COURSE_KEY, "CourseDoses", "DateOfBirth", "From",
+        none.alias("Present"),
+        F.when(correct, F.col("Events")).otherwise(none).alias("Correct"),
+        F.when(blocking, F.col("Events")).otherwise(none).alias("Blocking"),
+    )
+    opens = F.date_add("DateOfBirth", F.col("CourseFromDays"))
+    present = cohort_counts(sources.patients, last, max_age).join(crs, opens <= F.lit(last)).select(
+        *COURSE_KEY, "CourseDoses", "DateOfBirth", _month_from(opens).alias("From"),
+        F.col("CohortRows").alias("Present"), none.alias("Correct"), none.alias("Blocking"),
+    )
+
+    # Each row counts from its first month until the patient outgrows the cohort.
+    starts = F.greatest(F.col("From"), F.lit(first))
+    stops = _month_from(F.date_add("DateOfBirth", MAX_AGE_DAYS))
+    change = F.inline(F.array(
+        F.struct(starts.alias("AsOf"), F.lit(1).alias("Sign")),
+        F.struct(stops.alias("AsOf"), F.lit(-1).alias("Sign")),
+    ))
+    measures = ("Present", "Correct", "Blocking")
+    changes = (
+        events.unionByName(present).where(starts < stops)
+        .select(*COURSE_KEY, "CourseDoses", *measures, change)
+        .where(F.col("AsOf") <= F.lit(last))
+        .groupBy(*COURSE_KEY, "CourseDoses", "AsOf")
+        .agg(*[F.sum(F.col("Sign") * F.col(m)).alias(m) for m in measures])
     )
-    crs = bounded_broadcast(courses(sources.schedule).select("VaccineName", "CourseFromDays"))
-    cohort = cohort_counts(sources.patients, last, MAX_AGE_DAYS + span).select(
-        "LDSBusinessId", "DateOfBirth", per_date
+    by_month = Window.partitionBy(*COURSE_KEY).orderBy("AsOf")
+    reached = F.col("Present") > 0
+    done = reached & (F.col("Blocking") == 0) & (F.col("Correct") >= F.col("CourseDoses"))
+    states = changes.withColumns({m: F.sum(m).over(by_month) for m in measures}).select(
+        *COURSE_KEY, "AsOf", reached.cast("int").alias("Reached"), done.cast("int").alias("Completed")
     )
-    age = F.datediff(F.col("AsOf"), F.col("DateOfBirth"))
-    reached = (
-        cohort.where(age < MAX_AGE_DAYS)
-        .join(crs, age >= crs["CourseFromDays"])
-        .select("AsOf", *COURSE_KEY)
-        .distinct()
+    counted = ("Reached", "Completed")
+    net = (
+        states.withColumns({c: F.col(c) - F.lag(c, 1, 0).over(by_month) for c in counted})
+        .groupBy("VaccineName", "AsOf")
+        .agg(*[F.sum(c).alias(c) for c in counted])
     )
+    so_far = Window.partitionBy("VaccineName").orderBy("AsOf")
     return (
-        reached.join(per_patient, ["AsOf", *COURSE_KEY], "left")
-        .groupBy("AsOf", "VaccineName")
-        .agg(F.count(F.lit(1)).alias("Reached"), F.count("Done").alias("Completed"))
+        crs.select("VaccineName", F.explode(F.array(*[F.lit(m) for m in months])).alias("AsOf"))
+        .join(net, ["VaccineName", "AsOf"], "left")
+        .select("AsOf", "VaccineName",
+                *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long").alias(c) for c in counted])
+        .where(F.col("Reached") > 0)
         .withColumn("Coverage", share("Completed", "Reached"))
     )
 

@@ -152,7 +152,7 @@ def age_at_dose_histogram(sources: Sources, as_of) -> DataFrame:
 
 
 def _dated_numbered(sources: Sources, as_of) -> DataFrame:
-    ev = classified_course_events(sources, as_of)
+    ev = classified_course_events(sources, as_of).where(is_correct_administration())
     return number_administrations(ev).where(F.col("EventDate").isNotNull())
 
 
@@ -163,16 +163,14 @@ def dose_interval_counts(sources: Sources, as_of) -> DataFrame:
     interval from the previous row (none for the very first record) and ``n-1``
     same-day intervals of 0.
     """
-    num = _dated_numbered(sources, as_of)
-    first = num.where(F.col("PrevDate").isNotNull()).select(
-        *COURSE_KEY, "EventDate", F.col("PrevDate"), F.lit(1).cast("long").alias("Rows")
-    )
-    same_day = num.where(F.col("Events") > 1).select(
-        *COURSE_KEY, "EventDate", F.col("EventDate").alias("PrevDate"),
-        (F.col("Events") - 1).alias("Rows"),
+    kinds = F.array(
+        F.struct("PrevDate", F.when(F.col("PrevDate").isNull(), 0).otherwise(1).cast("long").alias("Rows")),
+        F.struct(F.col("EventDate").alias("PrevDate"), (F.col("Events") - 1).cast("long").alias("Rows")),
     )
-    return first.unionByName(same_day).withColumn(
-        "IntervalDays", F.datediff("EventDate", "PrevDate")
+    return (
+        _dated_numbered(sources, as_of)
+        .select(*COURSE_KEY, "EventDate", F.inline(F.filter(kinds, lambda x: x["Rows"] > 0)))
+        .withColumn("IntervalDays", F.datediff("EventDate", "PrevDate"))
     )
 
 
