@@ -1,34 +1,35 @@
 """Streaming jobs over an observation stream.
 
 The observation log arrives as a stream; patients, the code lookup and the
-schedule are static tables joined to every micro-batch (stream-static joins,
-no streaming state). Results go to stored tables with exactly-once semantics:
-the file sink's commit log for the event table, and versioned tables written
-from ``foreachBatch`` (see :mod:`dosewise.streaming.tables`) for tables that are
-updated in place. Every job keeps its progress in a checkpoint folder, so a
-stopped job resumes where it left off, and runs with an ``availableNow``
-trigger: it processes what has arrived and stops.
+schedule are static tables. Every micro-batch is a bounded table, so it runs
+through the same plans as the batch jobs: observations are folded before they
+meet the patients, and no streaming state is kept. Results go to versioned
+tables (see :mod:`dosewise.streaming.tables`) with exactly-once semantics.
+Every job keeps its progress in a checkpoint folder, so a stopped job resumes
+where it left off, and runs with an ``availableNow`` trigger: it processes what
+has arrived and stops.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.functions.dates import as_date, month_start
-from dosewise.operators.broadcast import bounded_broadcast
 from dosewise.operators.expand import expand_counts
-from dosewise.plans.codes import dose_code_map
-from dosewise.plans.cohort import cohort_counts
 from dosewise.plans.course import course_status_counts
-from dosewise.plans.events import EVENT_COLUMNS, classify_events, is_correct_administration, is_incorrect
+from dosewise.plans.events import event_counts, is_correct_administration, is_incorrect, vaccine_events
 from dosewise.plans.status import REPORT_COLUMNS
 from dosewise.sources import schemas
-from dosewise.sources.tables import Sources, active
+from dosewise.sources.tables import Sources
 from dosewise.streaming import tables
 
 DOSE_COUNT_KEYS = ["VaccineID", "EventMonth"]
 LOCKOUT_KEYS = ["LDSBusinessId", "VaccineID"]
+# The refreshed report is written in full once in this many batches.
+COMPACT_EVERY = 50
 
 
 def observation_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,72 +43,55 @@ def observation_stream(spark: SparkSession, path: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
-def stream_event_counts(observations: DataFrame, sources: Sources, as_of) -> DataFrame:
-    """Classified events of a (streaming or static) observation frame, ``Events`` per row."""
-    code_map = bounded_broadcast(dose_code_map(sources.schedule, sources.codes))
-    obs = active(observations).join(code_map.select("Code").distinct(),
-                                    F.col("CoreConceptId") == F.col("Code"), "left_semi")
-    cohort = cohort_counts(sources.patients, as_of)
-    rows = obs.join(cohort, "LDSBusinessId").select(
-        "LDSBusinessId", "DateOfBirth", "AgeInDays", "CoreConceptId",
-        F.col("ClinicalEffectiveDate").alias("EventDate"),
-        F.col("CohortRows").alias("Rows"),
-    )
-    return classify_events(rows, code_map)
-
-
-def _run(writer, checkpoint: str):
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(observations: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str):
+    q = (observations.writeStream.foreachBatch(handle)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return q
 
 
 def run_vaccine_event_stream(observations: DataFrame, sources: Sources, as_of, sink: str, checkpoint: str):
-    """Appends classified events to the Parquet table at ``sink``."""
-    ev = stream_event_counts(observations, sources, as_of)
-    # A repeat count here is at most cohort copies times lookup copies of one code.
-    rows = ev.select(*EVENT_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("Events").cast("int"))).alias("_i"))
-    writer = rows.drop("_i").writeStream.format("parquet").outputMode("append").option("path", sink)
-    return _run(writer, checkpoint)
+    """Appends classified events to the table at ``sink``."""
+    def append(batch: DataFrame, batch_id: int):
+        tables.write_version(vaccine_events(sources.with_observations(batch), as_of), sink, batch_id)
 
+    return _run(observations, append, checkpoint)
 
-def read_event_table(spark: SparkSession, sink: str) -> DataFrame:
-    from dosewise.plans.events import EVENT_COLUMNS as cols
 
-    return spark.read.parquet(sink).select(*cols)
+def read_event_table(spark: SparkSession, sink: str) -> DataFrame:
+    """All events appended so far."""
+    return spark.read.parquet(*tables.committed_versions(spark, sink))
 
 
 def run_dose_count_stream(observations: DataFrame, sources: Sources, as_of, table: str, checkpoint: str):
     """Keeps per-dose, per-month counts of correct administrations current in ``table``."""
-    counts = (
-        stream_event_counts(observations, sources, as_of)
-        .where(is_correct_administration() & F.col("EventDate").isNotNull())
-        .groupBy("VaccineID", month_start("EventDate").alias("EventMonth"))
-        .agg(F.sum("Events").alias("Doses"))
-    )
-
-    def update(batch: DataFrame, batch_id: int):
+    def add(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
-        prev_folder = tables.latest_version(spark, table, before=batch_id)
-        prev = (spark.read.parquet(prev_folder) if prev_folder
-                else spark.createDataFrame([], batch.schema))
-        tables.write_version(tables.upsert(prev, batch, DOSE_COUNT_KEYS), table, batch_id)
+        counts = (
+            event_counts(sources.with_observations(batch), as_of)
+            .where(is_correct_administration() & F.col("EventDate").isNotNull())
+            .select("VaccineID", month_start("EventDate").alias("EventMonth"), F.col("Events").alias("Doses"))
+        )
+        before = tables.latest_version(spark, table, before=batch_id)
+        if before:
+            counts = counts.unionByName(spark.read.parquet(before))
+        tables.write_version(counts.groupBy(*DOSE_COUNT_KEYS).agg(F.sum("Doses").alias("Doses")), table, batch_id)
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(update), checkpoint)
+    return _run(observations, add, checkpoint)
 
 
 def run_lockout_alert_stream(observations: DataFrame, sources: Sources, as_of, root: str, checkpoint: str):
     """Emits an alert row each time a new wrong-product event starts or extends a
     lockout. Alerts of batch ``b`` go to ``root/alerts``; the current lockout per
     patient and dose row to ``root/state``."""
-    ev = stream_event_counts(observations, sources, as_of).where(
-        is_incorrect() & F.col("EligibleAgainDate").isNotNull()
-    ).select(*LOCKOUT_KEYS, "EligibleAgainDate")
     alerts_root, state_root = f"{root}/alerts", f"{root}/state"
 
     def emit(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
-        newest = batch.groupBy(*LOCKOUT_KEYS).agg(F.max("EligibleAgainDate").alias("EligibleAgainDate"))
+        wrong = event_counts(sources.with_observations(batch), as_of).where(
+            is_incorrect() & F.col("EligibleAgainDate").isNotNull()
+        )
+        newest = wrong.groupBy(*LOCKOUT_KEYS).agg(F.max("EligibleAgainDate").alias("EligibleAgainDate"))
         prev_folder = tables.latest_version(spark, state_root, before=batch_id)
         prev = (spark.read.parquet(prev_folder) if prev_folder
                 else spark.createDataFrame([], newest.schema))
@@ -122,7 +106,7 @@ def run_lockout_alert_stream(observations: DataFrame, sources: Sources, as_of, r
         tables.write_version(tables.upsert(prev, changed, LOCKOUT_KEYS), state_root, batch_id)
         alerts.unpersist()
 
-    return _run(ev.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
+    return _run(observations, emit, checkpoint)
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame | None:
@@ -131,16 +115,19 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def run_status_refresh_stream(observations: DataFrame, sources: Sources, as_of, root: str, checkpoint: str):
-    """Keeps the course status report in ``root/report`` current: each batch
-    appends its observations to ``root/log`` and recomputes only the patients it
-    touches, replacing their rows."""
+    """Keeps the course status report current; :func:`read_status_report` reads it.
+
+    Each batch appends its observations to ``root/log`` and the new report rows of
+    the patients it touches to ``root/report``. Every ``COMPACT_EVERY`` batches the
+    whole report is written, so readers never merge more batches than that.
+    """
     as_of = as_date(as_of)
     log_root, report_root = f"{root}/log", f"{root}/report"
     spark = observations.sparkSession
     if tables.latest_version(spark, report_root) is None:
         # Version 0: the report before any observation, every cohort patient due.
         empty = sources.filter_observations(F.lit(False))
-        tables.write_version(_report_rows(empty, as_of), report_root, 0)
+        tables.write_version(_report_rows(empty, as_of).withColumn("Batch", F.lit(0)), report_root, 0)
 
     def refresh(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
@@ -154,11 +141,22 @@ def run_status_refresh_stream(observations: DataFrame, sources: Sources, as_of,
             codes=sources.codes,
             schedule=sources.schedule,
         )
-        prev = spark.read.parquet(tables.latest_version(spark, report_root, before=v))
-        new = tables.upsert(prev, _report_rows(subset, as_of), ["LDSBusinessId"], touched)
-        tables.write_version(new, report_root, v)
-
-    return _run(observations.writeStream.outputMode("append").foreachBatch(refresh), checkpoint)
+        # A touched patient without report rows keeps an empty row that hides older ones.
+        rows = touched.join(_report_rows(subset, as_of), "LDSBusinessId", "left")
+        if v % COMPACT_EVERY == 0:
+            rows = tables.upsert(read_status_report(spark, root, v - 1), rows, ["LDSBusinessId"], touched)
+        tables.write_version(rows.withColumn("Batch", F.lit(v)), report_root, v)
+
+    return _run(observations, refresh, checkpoint)
+
+
+def read_status_report(spark: SparkSession, root: str, up_to: int | None = None) -> DataFrame:
+    """The refreshed report: of each patient, the rows of the last batch that touched them."""
+    versions = tables.committed_versions(spark, f"{root}/report", up_to)
+    full = (len(versions) - 1) // COMPACT_EVERY * COMPACT_EVERY
+    rows = spark.read.parquet(*versions[full:])
+    newest = rows.groupBy("LDSBusinessId").agg(F.max("Batch").alias("Batch"))
+    return rows.join(newest, ["LDSBusinessId", "Batch"]).where("VaccineName IS NOT NULL").select(*REPORT_COLUMNS)
 
 
 def _report_rows(sources: Sources, as_of) -> DataFrame:

@@ -25,31 +25,28 @@ def _commit_dir(root: str) -> str:
     return f"{root.rstrip('/')}/_commits"
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Folder of the highest committed batch (below ``before`` if given), or None."""
-    fs, p, jvm = _fs(spark, _commit_dir(root))
-    if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if not name.isdigit():
-            continue
-        b = int(name)
-        if before is not None and b >= before:
-            continue
-        if best is None or b > best[0]:
-            best = (b, st.getPath())
-    if best is None:
-        return None
-    stream = fs.open(best[1])
+def _commits(spark: SparkSession, root: str) -> dict:
+    """Commit file of every committed batch, in batch order."""
+    fs, p, _ = _fs(spark, _commit_dir(root))
+    files = [st.getPath() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return dict(sorted((int(f.getName()), f) for f in files if f.getName().isdigit()))
+
+
+def _folder(spark: SparkSession, commit) -> str:
+    fs, _, jvm = _fs(spark, commit.toString())
+    stream = fs.open(commit)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
     finally:
         stream.close()
 
 
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Folder of the highest committed batch (below ``before`` if given), or None."""
+    commits = [f for b, f in _commits(spark, root).items() if before is None or b < before]
+    return _folder(spark, commits[-1]) if commits else None
+
+
 def write_version(df: DataFrame, root: str, batch_id: int) -> str:
     """Writes ``df`` as the state after ``batch_id`` and commits it."""
     spark = df.sparkSession
@@ -64,27 +61,9 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> str:
     return folder
 
 
-def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
-    folder = latest_version(spark, root)
-    if folder is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
-
-
 def committed_versions(spark: SparkSession, root: str, up_to: int | None = None) -> list[str]:
     """Folders of every committed batch (at most ``up_to``), in batch order."""
-    fs, p, jvm = _fs(spark, _commit_dir(root))
-    if not fs.exists(p):
-        return []
-    batches = sorted(
-        int(st.getPath().getName()) for st in fs.listStatus(p) if st.getPath().getName().isdigit()
-    )
-    out = []
-    for b in batches:
-        if up_to is not None and b > up_to:
-            continue
-        out.append(latest_version(spark, root, before=b + 1))
-    return out
+    return [_folder(spark, f) for b, f in _commits(spark, root).items() if up_to is None or b <= up_to]
 
 
 def upsert(previous: DataFrame, changed: DataFrame, keys: list[str], touched: DataFrame | None = None) -> DataFrame:
