@@ -22,6 +22,8 @@ BUCKET_BITS = 21
 _PARTS = 64
 # Longest prefixes ask for this many shared shingles.
 MOST_MATCHES = 4
+# 64-bit words in the sketch of a set. Wider sketches rule out more pairs of long texts.
+SKETCH_WORDS = 8
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -55,6 +57,16 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(zlib.decompress(c), np.int64) for _, c in rows])
 
 
+def _sketch(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's shingles falls on each bit.
+
+    A shingle that two sets share changes both sketches alike, so the sketches
+    differ in no more bits than the sets do in shingles.
+    """
+    odd = np.bincount((hashes % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _least_overlap(n: int, percent: int) -> int:
     """Fewest shingles that a set of ``n`` shares with any set it is linked to."""
     return -(-n * percent // 100)
@@ -75,14 +87,14 @@ def _prefix(counts: np.ndarray, n: int, percent: int) -> tuple[int, int]:
 
 
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Stores ``docs`` with row number, set size, set digest and prefix of each text."""
+    """Stores ``docs`` with row number, set size, set digest, prefix and sketch of each text."""
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(shingle_counts(docs, words), 1 << 31).astype(np.uint32))
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for batch in batches:
-            size, one, two, prefix, matches, weight = [], [], [], [], [], []
+            size, one, two, prefix, matches, weight, sketch = [], [], [], [], [], [], []
             for own in text_shingles(batch.column(at), words):
                 size.append(len(own))
                 one.append(int(own.sum(dtype=np.uint64).view(np.int64)) if len(own) else 0)
@@ -92,19 +104,20 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 order = np.lexsort((own, count))[:keep]
                 length, k = _prefix(count[order].astype(np.float64), len(own), percent) if len(own) else (0, 0)
                 prefix.append(own[order[:length]].view(np.int64))
+                sketch.append(_sketch(own))
                 matches.append(k)
                 weight.append(int(np.log2(count[order[:length]] + 1.0).sum() * 1000 / max(length, 1)))
-            kinds = pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32()
-            new = [pa.array(c, k) for c, k in zip((size, one, two, prefix, matches, weight), kinds)]
+            kinds = pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32(), pa.list_(pa.int64())
+            new = [pa.array(c, k) for c, k in zip((size, one, two, prefix, matches, weight, sketch), kinds)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *_OWN])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return stored(docs.mapInArrow(run, f"{fields}, _size int, _one long, _two long, _prefix array<long>, "
-                                       "_matches int, _weight int")
+                                       "_matches int, _weight int, _sketch array<long>")
                   .withColumn("_row", F.monotonically_increasing_id()), "shingle-sets")
 
 
-_OWN = ("_size", "_one", "_two", "_prefix", "_matches", "_weight")
+_OWN = ("_size", "_one", "_two", "_prefix", "_matches", "_weight", "_sketch")
 
 
 def _may_link(a: Column, b: Column, most: Column, percent: int) -> Column:
@@ -112,22 +125,37 @@ def _may_link(a: Column, b: Column, most: Column, percent: int) -> Column:
     return (a + b) * percent <= (100 + percent) * F.least(a, b, most)
 
 
+def _sketches_allow(a: str, b: str, sizes: Column, percent: int) -> Column:
+    """Whether the sketches in columns ``a`` and ``b`` differ in few enough bits for a link."""
+    differing = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS))
+    return differing * (100 + percent) <= sizes * (100 - percent)
+
+
 def _linked(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole shingle sets are similar enough."""
+    """Those of ``pairs`` (a, b) whose whole shingle sets are similar enough.
+
+    The texts travel to their pairs and are cut into shingles there: compressed
+    text takes a fraction of the room of its hashes.
+    """
     needed = pairs.select(F.explode(F.array("a", "b")).alias("_row")).distinct()
+    texts = stored(rows.select("_row", "text").join(needed, "_row"), "candidate-texts")
+    side = lambda s: texts.select(F.col("_row").alias(s), F.col("text").alias(f"text_{s}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [own.view(np.int64) for own in text_shingles(batch.column(1), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["row", "own"])
+            alike = []
+            # Pairs arrive in the order of b, so most have the same second text as the one before.
+            known, own_b = None, None
+            firsts = text_shingles(batch.column(2), words)
+            for b, at, own_a in zip(batch.column(1).to_pylist(), range(len(batch)), firsts):
+                if b != known:
+                    known, own_b = b, next(text_shingles(batch.column(3).slice(at, 1), words))
+                common = len(np.intersect1d(own_a, own_b, assume_unique=True))
+                alike.append(common * 100 >= (len(own_a) + len(own_b) - common) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    sets = stored(rows.select("_row", "text").join(needed, "_row").select("_row", "text")
-                  .mapInArrow(run, "row long, own array<long>"), "candidate-sets")
-    both = (pairs.join(sets.select(F.col("row").alias("a"), F.col("own").alias("own_a")), "a")
-            .join(sets.select(F.col("row").alias("b"), F.col("own").alias("own_b")), "b")
-            .select("a", "b", (F.size("own_a") + F.size("own_b")).alias("sizes"),
-                    F.size(F.array_intersect("own_a", "own_b")).alias("common")))
-    return both.where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("a", "b")
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+            .mapInArrow(run, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -142,7 +170,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     that any linked set must share with it. In a first step every set is compared
     with the most typical holder of its shingles, which joins large groups of near
     copies at a cost in proportion to their size. In a second step all candidate
-    pairs that are still in different groups are compared, so no link is missed.
+    pairs that are still in different groups are compared, so no link is missed;
+    sketches of the sets rule out most of those that are not alike as they meet.
     """
     docs = docs.drop("n_shingles", "group", "component_id")
     names = docs.columns
@@ -176,9 +205,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     open_posts = posts.drop("leader").join(known, "_row")
     mixed_shingles = (open_posts.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                       .where("x <> y").select("shingle"))
-    open_posts = stored(open_posts.join(mixed_shingles, "shingle"), "open-postings")
+    open_posts = stored(open_posts.join(mixed_shingles, "shingle").join(rows.select("_row", "_sketch"), "_row"), "open-postings")
     side = lambda s: open_posts.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in (
-        "_row", "_size", "_matches", "at", "lost", "component")])
+        "_row", "_size", "_matches", "at", "lost", "component", "_sketch")])
     a, b = F.col("_size_a"), F.col("_size_b")
     # The smaller set shares more of itself, so fewer of its shingles need to be met.
     short = b - F.ceil(b * 2 * percent / (100 + percent)) + F.col("_matches_b")
@@ -188,7 +217,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     most = F.least(F.col("a_size") - F.col("last_a"), F.col("b_size") - F.col("last_b")) - 1 + F.col("n")
     rest = (side("a").join(side("b"), "shingle")
             .where(larger & (F.col("at_b") < short) & (F.col("component_a") != F.col("component_b"))
-                   & _may_link(a, b, F.least(a - F.col("lost_a"), b - F.col("lost_b")), percent))
+                   & _may_link(a, b, F.least(a - F.col("lost_a"), b - F.col("lost_b")), percent)
+                   & _sketches_allow("_sketch_a", "_sketch_b", a + b, percent))
             .groupBy(F.col("_row_a").alias("a"), F.col("_row_b").alias("b"))
             .agg(F.count("*").alias("n"), F.min(F.least("_matches_a", "_matches_b")).alias("asked"),
                  F.max("at_a").alias("last_a"), F.max("at_b").alias("last_b"),

@@ -17,7 +17,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs its own tasks and nothing that was computed before.
     """
     path = new_table_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
