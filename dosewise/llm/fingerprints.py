@@ -34,20 +34,34 @@ def spots(text: str) -> np.ndarray:
     """Sorted distinct 32-bit hashes of a text's spots.
 
     A spot is an anchor with the next content words behind it. The start of the
-    text counts as an anchor, so that any text with a word has a spot.
+    text counts as an anchor, so that any text with a word has a spot. Where too
+    many words follow each other without an anchor, as in code, tables or other
+    languages, those with the smallest hash among their neighbours become anchors.
+    So every word of a text is in one of its spots.
     """
     words = _WORD.findall(text.lower())
     if not words:
         return np.empty(0, np.uint32)
     content = [w for w in words if w not in ANCHORS]
+    marks = [zlib.crc32(w.encode()) for w in content]
     found = {("", *content[:CHAIN])}
-    before = 0  # common words so far, which the list of content words lacks
-    for i, word in enumerate(words):
+    at = 0  # content words so far
+    free = 0  # words since the last common or long one
+    for word in words:
         if word in ANCHORS:
-            before += 1
-            found.add((word, *content[i + 1 - before: i + 1 - before + CHAIN]))
-        elif len(word) == ANCHOR_LENGTH:
-            found.add((word, *content[i + 1 - before: i + 1 - before + CHAIN]))
+            free = 0
+            found.add((word, *content[at: at + CHAIN]))
+            continue
+        at += 1
+        if len(word) == ANCHOR_LENGTH:
+            free = 0
+            found.add((word, *content[at: at + CHAIN]))
+            continue
+        free += 1
+        if free > CHAIN:
+            near = marks[at - CHAIN - 1: at]
+            first = at - CHAIN - 1 + near.index(min(near))
+            found.add(tuple(content[first: first + CHAIN + 1]))
     return np.unique(np.fromiter((zlib.crc32(" ".join(s).encode()) for s in found), np.uint32, len(found)))
 
 
