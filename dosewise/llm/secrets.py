@@ -25,10 +25,19 @@ _HEX = re.compile("[0-9a-f]{24,}")
 # Long unbroken strings that may be credentials of any other format.
 _OPAQUE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 LEAST_BITS = 3.5
+# What shows that an opaque string is a credential: how services mark their tokens ...
+_ISSUED = re.compile(r"(?:.*/)?(?:gh[opsur]_|github_pat_|glpat-|xox[a-z]-|AIza|npm_|pypi-|dop_v1_|shpat_|whsec_)"
+                     r"|sk[-_]|[pr]k_|hf_|ya29|eyJ")
+# ... or a word for it right before, as in "API key: ", "Authorization: Bearer " or "PRIVATE KEY-----".
+_NAMED = re.compile(r"""(?:key|token|secret|passw(?:or)?d|passphrase|pwd|credentials?|auth|authorization|bearer|basic|signature)
+                        (?:[_-]?(?:id|value))?["'`)\]]*(?:\s+(?:is|was))?[\s:=>-]*["'`(\[]*\Z""", re.IGNORECASE | re.VERBOSE)
+_NAMED_WITHIN = 40
+_UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
+_PLAIN_WORD = re.compile(r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*|[A-Z]+)[0-9]{0,4}|[0-9]*")
 # A value found under at least this many owners is a published example.
 EXAMPLE_OWNERS = 5
 
-_FOUND = "array<struct<start:int,kind:int,end:int,value:string>>"
+_FOUND = "array<struct<start:int,kind:int,end:int,value:string,sure:boolean>>"
 
 
 def _opaque(value: str) -> bool:
@@ -60,21 +69,48 @@ def find_secrets(text: str) -> list[tuple[int, int, int, str]]:
     return found
 
 
+def _readable(value: str) -> bool:
+    """Addresses, paths, slugs and UUIDs: words and numbers held together by separators."""
+    parts = re.split("[/_+=-]", _UUID.sub("-", value))
+    return len(parts) > 1 and all(map(_PLAIN_WORD.fullmatch, parts))
+
+
+def evident(text: str, spans: list[tuple[int, int, int, str]]) -> list[bool]:
+    """Whether each of a text's sorted candidates is a credential by more than its randomness.
+
+    The pattern kinds are. An opaque string is if it has an issuer's prefix, or if a
+    word for credentials or another credential stands right before it, as in keys of
+    several lines; readable ones such as paths are not.
+    """
+    sure, last = [], -1  # end of the last credential
+    for start, kind, end, value in spans:
+        known = kind < 3
+        if not known and not _readable(value):
+            between = text[last: start] if 0 <= last and start - last <= 3 else "-"
+            known = (not any(c.isalnum() or c in "-/" for c in between) or bool(_ISSUED.match(value))
+                     or bool(_NAMED.search(text[max(0, start - _NAMED_WITHIN): start])))
+        if known:
+            last = max(last, end)
+        sure.append(known)
+    return sure
+
+
 def _scan(docs: DataFrame, owner: str, repository: str, carry: tuple[str, ...]) -> DataFrame:
     """Rows of ``docs`` with their candidates; values appear only as SHA-256 hashes."""
     keep = docs.select(*carry, F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("_owner"),
                        F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("_repository"),
                        F.col("text").alias("_text"))
     kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()),
-                               ("value", pa.string())]))
+                               ("value", pa.string()), ("sure", pa.bool_())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for text in batch.column(batch.num_columns - 1):
-                spans = find_secrets(text.as_py() or "")
-                found.append([{"start": s, "kind": k, "end": e, "value": hashlib.sha256(v.encode()).hexdigest()}
-                              for s, k, e, v in spans])
+                text = text.as_py() or ""
+                spans = find_secrets(text)
+                found.append([{"start": s, "kind": k, "end": e, "value": hashlib.sha256(v.encode()).hexdigest(), "sure": sure}
+                              for (s, k, e, v), sure in zip(spans, evident(text, spans))])
             names = batch.schema.names[:-1]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, kind)], names=[*names, "_found"])
 
@@ -97,7 +133,8 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
                  carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Every row of ``docs`` (its ``carry`` columns) with ``spans``, sorted by start and kind.
 
-    A span has start, kind (index into ``KINDS``), end, owners, repositories.
+    A span has start, kind (index into ``KINDS``), end, owners, repositories, and
+    sure, which tells whether more than its randomness speaks for a credential.
     Opaque strings stay only if a single owner has them; the pattern kinds stay
     whatever their frequency, and their counts tell examples from live ones.
     A null text has no spans; a null owner or repository counts as one of its own.
@@ -108,7 +145,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
     spans = (each.select("_row", "c.*").join(counts, "value")
              .where((F.col("kind") < 3) | (F.col("owners") == 1))
              .groupBy("_row").agg(F.array_sort(F.collect_list(
-                 F.struct("start", "kind", "end", "owners", "repositories"))).alias("spans")))
+                 F.struct("start", "kind", "end", "owners", "repositories", "sure"))).alias("spans")))
     none = F.array().cast(spans.schema["spans"].dataType)
     some = rows.where(F.size("_found") > 0).select("_row", *carry).join(spans, "_row", "left")
     return (some.select(*carry, F.coalesce("spans", none).alias("spans"))
@@ -139,12 +176,13 @@ def secret_report(docs: DataFrame) -> DataFrame:
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with the live-looking secrets of each text replaced by ``[secret]``.
 
-    Values that many owners publish are examples and stay. Texts without secrets,
-    and nulls, are returned as they are.
+    Values that many owners publish are examples and stay, and so do opaque strings
+    that nothing shows to be credentials, such as paths and identifiers. Texts
+    without secrets, and nulls, are returned as they are.
     """
     names = tuple(docs.columns)
     found = scan_secrets(docs, "source", "source", names)
-    live = F.filter("spans", lambda s: s["owners"] < EXAMPLE_OWNERS)
+    live = F.filter("spans", lambda s: s["sure"] & (s["owners"] < EXAMPLE_OWNERS))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(acc: Column, s: Column) -> Column:
