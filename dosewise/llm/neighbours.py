@@ -162,11 +162,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         out = []
         if len(left) and len(right):
             left = left.sort_values("vec_id")
-            ids = left["vec_id"].to_numpy()
+            # Rows that repeat an id count as one vector, the most similar of them.
+            ids, first = np.unique(left["vec_id"].to_numpy(), return_index=True)
             own = np.stack(left["embedding"].to_numpy())
             length = np.linalg.norm(own, axis=1)
             for query_id, vector in zip(right["vec_id"], right["embedding"]):
-                score = own @ vector / (length * np.linalg.norm(vector))
+                score = np.maximum.reduceat(own @ vector / (length * np.linalg.norm(vector)), first)
                 score[ids == query_id] = -np.inf
                 best = np.argsort(-np.round(score, 12), kind="stable")[: k]
                 out += [(query_id, ids[i], score[i]) for i in best if score[i] > -np.inf]

@@ -57,3 +57,16 @@ def test_search_recall_and_odd_vectors(spark):
         hits += len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(-score)[:5].tolist()))
     assert len(found) == 300 and hits >= 0.9 * 300
     assert neighbours.every_fiftieth(df.limit(0)).count() == 0
+
+
+def test_search_counts_repeated_rows_once(spark):
+    rng = np.random.default_rng(2)
+    data = rng.normal(size=(60, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(data) for _ in range(6 if i % 3 else 1)]
+    found = neighbours.every_fiftieth(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    for q in (0, 50):
+        score = unit @ unit[q]
+        score[q] = -2
+        own = sorted((r.rank, r.vec_id) for r in found if r.query_id == q)
+        assert own == list(enumerate(np.argsort(-score)[:5].tolist(), 1))
