@@ -65,10 +65,13 @@ NAMES = [
     ("zpl", r"zope public", "zope"),
 ]
 
+# What precedes "under" and the name of a license.
+_OFFERED = "licensed|released|distributed|available|published|covered"
+
 # Ways to name a license: pattern around the name, keyword, priority, confidence.
 FORMS = [
     (r"spdx-license-identifier: ?(%s)[-0-9.a-z]*", "spdx", 1, 0.99),
-    (r"(licensed|released|distributed|available|published|covered) under (the )?(terms of )?(the )?"
+    (rf"({_OFFERED}) under (the )?(terms of )?(the )?"
      r"(%s)([ -]licen[cs]e)?(,? (version|v\.?) ?[0-9.]*[0-9])?", "under", 1, 0.95),
     (r"subject to (the )?(terms of )?(the )?(%s)[ -]licen[cs]e", "subject to", 1, 0.9),
     (r"(dual|multi)-licensed.{0,40}(%s)", "-licensed", 2, 0.8),
@@ -94,8 +97,10 @@ NOTICES = [
     ("no-warranty", r"without (any )?warrant(y|ies)( of any kind)?", "warrant", 3, 0.3),
 ]
 
+# Every rule and phrase needs one of these; a text without them is not searched.
 _GATE = (rf"(?i)licen[cs]|copyright|\(c\)|©|commons|public domain|warrant|patent|proprietary|hereby|"
-         rf"spdx|redistribution|permission|unauthori|cc{_GAP}|rights{_GAP}")
+         rf"spdx|redistribution|permission|unauthori|cc{_GAP}|rights{_GAP}|"
+         rf"'as-is'|(?:{_OFFERED}) under ")
 
 
 def signature_rules() -> list[tuple[str, str, str, str, int, float]]:
