@@ -19,6 +19,9 @@ from dosewise.llm.tables import stored
 # of at least so many different pages.
 TEMPLATE_SHARE = 0.8
 TEMPLATE_PAGES = 8
+# Pages are near copies if more than this share of the text in their main elements is
+# common, that is, stands in the same place on at least this share of the host's pages.
+COPY_SHARE = 0.5
 
 BLOCKS = frozenset("""
     address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption
@@ -197,7 +200,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
     Every page's tree is aligned with the host's most frequent one. A text that most
     pages have in the same node is template; what varies is left as a slot. Pages
-    with equal texts count once, so copies of one article do not become template.
+    with equal texts count once, and inside main elements so do all near copies of
+    a host's most frequent article, so that copies do not become template.
     """
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,40 +209,75 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             for url, html in zip(batch.column(0).to_pylist(), batch.column(1)):
                 blocks = [x for x in read_blocks(html.as_py() or "") if not x[1]]
                 if blocks:
-                    rows.append((_host(url), _shape(blocks), [x[0].replace(" ", "") for x in blocks], [_digest(x[3]) for x in blocks]))
-            kinds = pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())
+                    rows.append((_host(url), _shape(blocks), [x[0].replace(" ", "") for x in blocks], [_digest(x[3]) for x in blocks],
+                                 [x[2] for x in blocks]))
+            kinds = pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
-                                             names=["host", "shape", "places", "texts"])
+                                             names=["host", "shape", "places", "texts", "inside"])
 
     pages = stored(pages.select("url", "html").mapInArrow(
-        shapes, "host string, shape string, places array<string>, texts array<long>"), "page-shapes")
+        shapes, "host string, shape string, places array<string>, texts array<long>, inside array<boolean>"), "page-shapes")
     reference = (pages.groupBy("host", "shape").agg(F.count("*").alias("n")).groupBy("host")
                  .agg(F.max(F.struct("n", "shape")).alias("m"), F.sum("n").alias("pages"))
                  .where(F.col("pages") >= TEMPLATE_PAGES).select("host", F.col("m.shape").alias("reference")))
-    distinct = pages.withColumn("page", F.xxhash64("texts")).dropDuplicates(["host", "page"])
+    distinct = stored(pages.withColumn("page", F.xxhash64("texts")).dropDuplicates(["host", "page"]).join(reference, "host")
+                      .select("host", "shape", "places", "texts", "inside", "reference"), "distinct-pages")
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for host, shape, places, texts, reference in zip(*(c.to_pylist() for c in batch.columns)):
+            for host, shape, places, texts, inside, reference in zip(*(c.to_pylist() for c in batch.columns)):
                 to = aligned(shape, reference)
-                found = {(to[p], t) for p, t in zip(places, texts) if p in to}
-                rows += [(host, p, t) for p, t in found]
-                rows += [(host, p, None) for p in {p for p, _ in found}]  # counts the pages that have the node
-            kinds = pa.string(), pa.string(), pa.int64()
+                found = {(to[p], t): i for p, t, i in zip(places, texts, inside) if p in to}
+                rows += [(host, p, t, i) for (p, t), i in found.items()]
+                rows += [(host, p, None, False) for p in {p for p, _ in found}]  # counts the pages that have the node
+            kinds = pa.string(), pa.string(), pa.int64(), pa.bool_()
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
-                                             names=["host", "place", "text"])
-
-    counts = (distinct.join(reference, "host").select("host", "shape", "places", "texts", "reference")
-              .mapInArrow(placed, "host string, place string, text long")
-              .groupBy("host", "place", "text").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES * TEMPLATE_SHARE))
-    counts = stored(counts, "node-texts")
-    nodes = counts.where("text is null and n >= %d" % TEMPLATE_PAGES).select("host", "place", F.col("n").alias("pages"))
-    constant = (counts.where("text is not null").join(nodes, ["host", "place"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+                                             names=["host", "place", "text", "inside"])
+
+    counts = (distinct.mapInArrow(placed, "host string, place string, text long, inside boolean")
+              .groupBy("host", "place", "text").agg(F.count("*").alias("n"), F.max("inside").alias("inside"))
+              .where(F.col("n") >= TEMPLATE_PAGES * COPY_SHARE))
+    common = stored(_with_pages(stored(counts, "node-texts")).where(F.col("n") >= COPY_SHARE * F.col("pages")), "common-texts")
+    constant = common.where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    own = _without_copies(distinct, common.where("inside")).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    constant = (constant.where("not inside").select("host", "place", "text")
+                .unionByName(constant.where("inside").select("host", "place", "text").join(own, ["host", "place", "text"], "left_semi"))
                 .groupBy("host").agg(F.collect_list(F.struct("place", "text")).alias("constant")))
     return constant.join(reference, "host")
 
 
+def _with_pages(counts: DataFrame) -> DataFrame:
+    """Adds to each counted text how many pages have its node; nodes of few pages are left out."""
+    nodes = counts.where("text is null and n >= %d" % TEMPLATE_PAGES).select("host", "place", F.col("n").alias("pages"))
+    return counts.where("text is not null").join(nodes, ["host", "place"])
+
+
+def _without_copies(distinct: DataFrame, common: DataFrame) -> DataFrame:
+    """Counts the ``common`` texts of main elements anew, with all near copies on a host as one page."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for host, shape, places, texts, inside, reference, common in zip(*(c.to_pylist() for c in batch.columns)):
+                to = aligned(shape, reference)
+                known = {(c["place"], c["text"]) for c in common}
+                found = {(to.get(p), t) for p, t, i in zip(places, texts, inside) if i}
+                length = lambda texts: sum(t & 0xFFFFF for _, t in texts)
+                copy = length(found & known) > COPY_SHARE * length(found)
+                rows += [(host, p, t, copy) for p, t in found & known]
+                rows += [(host, p, None, copy) for p in {to[p] for p in places if p in to}]
+            kinds = pa.string(), pa.string(), pa.int64(), pa.bool_()
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
+                                             names=["host", "place", "text", "copy"])
+
+    known = common.groupBy("host").agg(F.collect_list(F.struct("place", "text")).alias("common"))
+    counts = (distinct.join(known, "host").select(*distinct.columns, "common")
+              .mapInArrow(run, "host string, place string, text long, copy boolean")
+              .groupBy("host", "place", "text").agg(
+                  (F.count_if(~F.col("copy")) + F.max(F.col("copy").cast("long"))).alias("n")))
+    return _with_pages(counts)
+
+
 def main_text(html: str, reference: str | None = None, constant: frozenset[tuple[str, int]] = frozenset()) -> str:
     """Blocks of the article, joined by line feeds.
 

@@ -42,6 +42,23 @@ def test_texts_that_a_host_repeats_are_template(spark):
     assert wrappers.extract_pages(df.limit(0)).count() == 0
 
 
+def test_near_copies_of_an_article_keep_their_text(spark):
+    def page(i, date, story):
+        html = f"<article><h1>{date}</h1><div class=by>Written by the desk</div><p>{story}</p><p>{story[::-1]}</p></article>"
+        return i, f"http://{'copies' if i < 20 else 'mixed'}.example/{i}", html
+
+    report = "The river rose by two metres overnight and has flooded the lower town."
+    pages = [page(i, f"Day {i}", report) for i in range(20)]
+    # Another host has as many copies, but also enough other articles to show what its template is.
+    pages += [page(i, f"Day {i}", report if i < 80 else f"Story {i} tells of something else that happened.") for i in range(20, 90)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in wrappers.extract_pages(df).collect()}
+    for i in range(90):
+        story = report if i < 80 else f"Story {i} tells of something else that happened."
+        by = ["Written by the desk"] if i < 20 else []
+        assert found[i].split("\n") == [f"Day {i}", *by, story, story[::-1]]
+
+
 def test_search_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     data = rng.normal(size=(3000, 16)).astype("float32")
