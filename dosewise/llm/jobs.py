@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosewise.llm import archives, fingerprints, lexicon, licenses, neighbours, packing, secrets, similar, toxicity, wrappers
+from dosewise.llm import (
+    archives, fingerprints, lexicon, licenses, neighbours, packing, pieces, ranking, secrets, similar, toxicity,
+    vector_codes, wrappers,
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,3 +52,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.every_fiftieth(_read(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return vector_codes.compress_vectors(_read(spark, folder, "embeddings"))
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return pieces.piece_round_trip(_read(spark, folder, "documents"), packing.default_tokenizer("piece_bpe_32k.model"))
