@@ -20,9 +20,11 @@ SCALE = 1024
 # Scaled components beyond this, divided by a part's length, count as that, so that no sum leaves 64 bits.
 MOST = 1 << 29
 # Vectors compared with a codebook at once.
-_ROWS = 1024
-# Coefficients after which entries are ruled out for the first time, and again.
+_ROWS = 256
+# Coefficients between two looks at which entries are ruled out. Once only this share is
+# left, they are followed one by one.
 _STEP = 4
+_FEW = 1 / 16
 
 
 def walsh(x: np.ndarray) -> np.ndarray:
@@ -49,24 +51,36 @@ def _sequency(size: int) -> np.ndarray:
 def nearest_entries(parts: np.ndarray, book: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest entry (the first of equals) of each part, and the squared distance to it.
 
-    Both are transformed. Squared differences of the first coefficients give every
-    entry a lower bound. The full distance to the most promising entry rules out
-    those beyond it, and the rest are followed from one coefficient to the next.
+    Both are transformed. Squared differences are summed from the first coefficient
+    on, which gives every entry a growing lower bound. The full distance to the most
+    promising entry rules out all that pass it on the way.
     """
     width = 1 << max(parts.shape[1] - 1, 0).bit_length()
     pad = lambda x: walsh(np.pad(x, ((0, 0), (0, width - x.shape[1]))))
-    entries = pad(book)
+    entries, parts = pad(book), pad(parts)
+    # Half as wide numbers, where all sums fit in them, take half the time.
+    largest = max(int(np.abs(x).max(initial=0)) for x in (entries, parts))
+    kind = np.int32 if width * (2 * largest) ** 2 < 1 << 31 else np.int64
+    entries, parts = entries.astype(kind), parts.astype(kind)
+    by_coefficient = np.ascontiguousarray(entries.T)
     best, error = np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
     for first in range(0, len(parts), _ROWS):
-        own = pad(parts[first: first + _ROWS])
-        sums = np.zeros((len(own), len(entries)), np.int64)
-        for i in range(min(_STEP, width)):
-            sums += (own[:, i, None] - entries[None, :, i]) ** 2
-        guess = entries[np.argmin(sums, axis=1)]
-        bound = ((own - guess) ** 2).sum(axis=1)
-        row, entry = np.nonzero(sums <= bound[:, None])
+        own = parts[first: first + _ROWS]
+        sums = np.zeros((len(own), len(entries)), kind)
+        difference = np.empty_like(sums)
+        left, bound, at = np.ones_like(sums, bool), None, 0
+        while at < width and left.mean() > _FEW:
+            for i in range(at, min(at + _STEP, width)):
+                np.subtract(own[:, i, None], by_coefficient[i], out=difference)
+                np.multiply(difference, difference, out=difference)
+                sums += difference
+            if bound is None:
+                bound = ((own - entries[np.argmin(sums, axis=1)]) ** 2).sum(axis=1)
+            left = sums <= bound[:, None]
+            at += _STEP
+        row, entry = np.nonzero(left)
         sums = sums[row, entry]
-        for at in range(_STEP, width, _STEP):
+        for at in range(at, width, _STEP):
             sums = sums + ((own[row, at: at + _STEP] - entries[entry, at: at + _STEP]) ** 2).sum(axis=1)
             near = sums <= bound[row]
             row, entry, sums = row[near], entry[near], sums[near]
