@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dosewise.operators.chains import chain_starts
 from dosewise.plans import approx as approx_plans
 from dosewise.plans import audit as audit_plans
+from dosewise.plans import catch_up as catch_up_plans
 from dosewise.plans import cohort as cohort_plans
 from dosewise.plans import codes as code_plans
 from dosewise.plans import course as course_plans
@@ -25,12 +26,15 @@ from dosewise.plans import due as due_plans
 from dosewise.plans import eligibility as eligibility_plans
 from dosewise.plans import events as event_plans
 from dosewise.plans import history as history_plans
+from dosewise.plans import misspelt as misspelt_plans
+from dosewise.plans import outcomes as outcome_plans
+from dosewise.plans import practices as practice_plans
 from dosewise.plans import quality as quality_plans
 from dosewise.plans import status as status_plans
 from dosewise.plans import timing as timing_plans
 from dosewise.sources import views
-from dosewise.sources.schedule import SCHEDULE_LOAD_COLUMNS, load_schedule
-from dosewise.sources.tables import load_sources, read_observations, scan_observations
+from dosewise.sources.schedule import load_schedule
+from dosewise.sources.tables import load_sources, read_observations, read_registrations, scan_observations
 from dosewise.storage import new_table_path
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -168,6 +172,60 @@ def current_lockouts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
     return due_plans.current_lockouts(load_sources(spark, source_dir), as_of)
 
 
+def catch_up_schedule(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return catch_up_plans.catch_up_schedule(load_sources(spark, source_dir), as_of)
+
+
+def schedule_change_impact(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                           revised: DataFrame | None = None) -> DataFrame:
+    """Compares the stored schedule with ``revised``, by default one that gives the second
+    measles dose from 540 days of age on."""
+    src = load_sources(spark, source_dir)
+    return catch_up_plans.schedule_change_impact(
+        src, as_of, catch_up_plans.revised_schedule(src.schedule) if revised is None else revised)
+
+
+def lockout_reopenings(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return due_plans.lockout_reopenings(load_sources(spark, source_dir), as_of)
+
+
+def outbreak_susceptible_patients(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                                  disease: str = "polio") -> DataFrame:
+    return due_plans.outbreak_susceptible_patients(load_sources(spark, source_dir), as_of, disease)
+
+
+# Outcomes
+
+
+def time_to_dose_curve(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return outcome_plans.time_to_dose_curve(load_sources(spark, source_dir), _registrations(spark, source_dir), as_of)
+
+
+def post_dose_signals(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return outcome_plans.post_dose_signals(load_sources(spark, source_dir), as_of)
+
+
+# Practices
+
+
+def _registrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_registrations(spark, f"{source_dir}/registrations.parquet")
+
+
+def registration_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return practice_plans.registration_timeline(_registrations(spark, source_dir))
+
+
+def practice_coverage(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return practice_plans.practice_coverage(load_sources(spark, source_dir), _registrations(spark, source_dir), as_of)
+
+
+def recording_outages(spark: SparkSession, source_dir: str,
+                      min_score: float = practice_plans.DEFAULT_MIN_SCORE) -> DataFrame:
+    return practice_plans.recording_outages(
+        load_sources(spark, source_dir).observations, _registrations(spark, source_dir), min_score)
+
+
 # Timing
 
 
@@ -321,9 +379,17 @@ def monthly_code_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_plans.monthly_code_volume(src.observations, src.schedule)
 
 
+def recoverable_vaccine_events(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return misspelt_plans.recoverable_vaccine_events(load_sources(spark, source_dir), as_of)
+
+
 # Point in time
 
 
+def course_status_history(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return history_plans.course_status_history(load_sources(spark, source_dir), as_of)
+
+
 def point_in_time_status(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return history_plans.point_in_time_status(load_sources(spark, source_dir), as_of)
 
@@ -366,8 +432,8 @@ def missed_dose_propensity(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
 
 
 def schedule_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The checked schedule, projected to its typed rule columns and token list."""
-    return load_schedule(load_sources(spark, source_dir).schedule).select(*SCHEDULE_LOAD_COLUMNS)
+    """The checked schedule: all of its columns, and the wrong-product codes as a list."""
+    return load_schedule(load_sources(spark, source_dir, checked=False).schedule)
 
 
 def register_views(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.functions.dates import add_days, as_date, date_lit
+from dosewise.functions.labels import CONTRAINDICATED, DECLINED
 from dosewise.operators.broadcast import bounded_broadcast
 from dosewise.plans.cohort import cohort_counts
+from dosewise.plans.course import classified_course_events
 from dosewise.plans.eligibility import eligibility_counts, eligibility_grid
 from dosewise.plans.events import event_counts, is_correct_administration, is_incorrect
 from dosewise.plans.status import KEY
@@ -91,3 +93,48 @@ def current_lockouts(sources: Sources, as_of) -> DataFrame:
         "EligibleAgainDate",
         F.datediff("EligibleAgainDate", date_lit(as_of)).alias("DaysRemaining"),
     ).distinct()
+
+
+def lockout_reopenings(sources: Sources, as_of) -> DataFrame:
+    """Doses that can be given again, now or later, after a wrong product and before their window closes."""
+    as_of = as_date(as_of)
+    locked = event_counts(sources, as_of).groupBy(*KEY).agg(
+        F.max(F.when(is_incorrect(), F.col("EligibleAgainDate"))).alias("EligibleAgainDate"),
+        F.max(F.when(is_correct_administration(), F.col("EventDate"))).alias("LastDose"),
+        F.max(F.col("EventType").isin(DECLINED, CONTRAINDICATED)).alias("Refused"),
+    ).where("EligibleAgainDate IS NOT NULL AND NOT Refused AND (LastDose IS NULL OR LastDose < EligibleAgainDate)")
+    closes = F.max(add_days("DateOfBirth", "MaximumAgeDays"))
+    return (
+        eligibility_grid(cohort_counts(sources.patients, as_of), sources.schedule)
+        .groupBy(*KEY, "VaccineName", "DoseNumber").agg(closes.alias("WindowCloses"))
+        .where(F.col("WindowCloses") >= date_lit(as_of))
+        .join(locked, list(KEY)).where("EligibleAgainDate <= WindowCloses")
+        .select(*KEY, "VaccineName", "DoseNumber", "EligibleAgainDate", "WindowCloses",
+                F.datediff("WindowCloses", F.greatest(date_lit(as_of), "EligibleAgainDate")).alias("DaysLeft"))
+    )
+
+
+def outbreak_susceptible_patients(sources: Sources, as_of, disease: str) -> DataFrame:
+    """Patients with fewer doses against ``disease`` than their age calls for, whichever vaccine they come from."""
+    as_of = as_date(as_of)
+    protecting = sources.schedule.where(F.contains(F.lower("DiseasesProtectedAgainst"), F.lit(disease.lower())))
+    ages = bounded_broadcast(protecting.select("EligibleAgeFromDays"))
+    people = cohort_counts(sources.patients, as_of).groupBy("LDSBusinessId").agg(F.max("AgeInDays").alias("Age"))
+    expected = people.join(ages, F.col("Age") >= F.col("EligibleAgeFromDays")).groupBy("LDSBusinessId").agg(
+        F.count(F.lit(1)).alias("ExpectedDoses"))
+    courses = bounded_broadcast(protecting.select("VaccineName").distinct())
+    counted = is_correct_administration() & (F.col("EventDate") <= date_lit(as_of))
+    given = (
+        classified_course_events(sources, as_of).join(courses, "VaccineName", "left_semi")
+        .groupBy("LDSBusinessId", "VaccineName", "EventDate")
+        .agg(F.max(F.coalesce(counted, F.lit(False))).alias("Counted"), F.max(F.col("EventType") == CONTRAINDICATED).alias("Barred"))
+        .groupBy("LDSBusinessId")
+        .agg(F.count_if("Counted").alias("Given"), F.max(F.when(F.col("Counted"), F.col("EventDate"))).alias("LastDoseDate"),
+             F.max("Barred").alias("Barred"))
+    )
+    return (
+        expected.join(given, "LDSBusinessId", "left")
+        .select("LDSBusinessId", "ExpectedDoses", F.coalesce("Given", F.lit(0)).alias("GivenDoses"), "LastDoseDate",
+                F.coalesce("Barred", F.lit(False)).alias("Contraindicated"))
+        .where("GivenDoses < ExpectedDoses")
+    )

@@ -20,7 +20,7 @@ from dosewise.operators.broadcast import bounded_broadcast
 from dosewise.plans.cohort import MAX_AGE_DAYS, cohort_counts
 from dosewise.plans.course import COURSE_KEY, classified_course_events, course_statuses, courses
 from dosewise.plans.coverage import share
-from dosewise.plans.status import vaccination_status_report
+from dosewise.plans.status import status_ladder, vaccination_status_report
 from dosewise.sources.tables import Sources
 
 
@@ -56,6 +56,51 @@ def status_changes(sources: Sources, from_date, to_date) -> DataFrame:
     )
 
 
+def course_status_history(sources: Sources, as_of) -> DataFrame:
+    """Every patient's status per course as unbroken periods up to ``as_of``.
+
+    A record counts from the day on which it was both dated and recorded. Records are
+    folded to one row per such day, and running totals over these days give the status
+    on each; days that change nothing are dropped. A status can thus be looked up for
+    any past day without computing a report for it.
+    """
+    as_of = as_date(as_of)
+    crs = bounded_broadcast(courses(sources.schedule).select("VaccineName", "CourseDoses", "CourseFromDays"))
+    born = cohort_counts(sources.patients, as_of).groupBy("LDSBusinessId").agg(F.min("DateOfBirth").alias("DateOfBirth"))
+    opens = F.date_add("DateOfBirth", F.col("CourseFromDays"))
+    none = lambda kind: F.lit(None).cast(kind)
+    reached = born.join(crs, opens <= F.lit(as_of)).select(
+        *COURSE_KEY, "CourseDoses", opens.alias("Opens"), opens.alias("Day"), none("long").alias("Correct"),
+        *[none("string").alias(c) for c in ("Contraindicated", "Declined", "Incorrect")])
+
+    visible = F.greatest(F.col("ClinicalEffectiveDate"), utc_date("RecordedAt"))
+    seen = sources.filter_observations(F.col("ClinicalEffectiveDate").isNotNull() & F.col("RecordedAt").isNotNull() & (visible <= F.lit(as_of)))
+    wrong, code = F.col("IncorrectVaccine") == "Yes", F.col("CodeUsed")
+    events = classified_course_events(seen, as_of, extra_keys={"Day": visible}).select(
+        *COURSE_KEY, "CourseDoses", none("date").alias("Opens"), "Day",
+        F.when((F.col("EventType") == ADMINISTRATION) & ~wrong, F.col("Events")).alias("Correct"),
+        F.when(F.col("EventType") == CONTRAINDICATED, code).alias("Contraindicated"),
+        F.when(F.col("EventType") == DECLINED, code).alias("Declined"), F.when(wrong, code).alias("Incorrect"))
+
+    mine = Window.partitionBy(*COURSE_KEY)
+    # What was known before the course was reached counts on its first day.
+    days = (
+        reached.unionByName(events).withColumn("Opens", F.max("Opens").over(mine)).where("Opens IS NOT NULL")
+        .groupBy(*COURSE_KEY, "CourseDoses", F.greatest("Day", "Opens").alias("FromDate"))
+        .agg(F.sum("Correct").alias("Correct"), *[F.max(c).alias(c) for c in ("Contraindicated", "Declined", "Incorrect")])
+    )
+    by_day = mine.orderBy("FromDate")
+    status = status_ladder(F.col("CourseDoses")).alias("VaccinationStatus")
+    return (
+        days.select(*COURSE_KEY, "CourseDoses", "FromDate", F.sum("Correct").over(by_day).alias("AdministeredCount"),
+                    *[F.max(c).over(by_day).alias(f"{c}Code") for c in ("Contraindicated", "Declined", "Incorrect")])
+        .select(*COURSE_KEY, "FromDate", status)
+        .withColumn("Before", F.lag("VaccinationStatus").over(by_day))
+        .where(~F.col("VaccinationStatus").eqNullSafe(F.col("Before")))
+        .select(*COURSE_KEY, "FromDate", F.date_sub(F.lead("FromDate").over(by_day), 1).alias("ToDate"), "VaccinationStatus")
+    )
+
+
 def _month_from(day: F.Column) -> F.Column:
     """The first first-of-month date on or after ``day``."""
     return F.add_months(F.trunc(F.date_sub(day, 1), "month"), 1)

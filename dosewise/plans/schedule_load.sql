@@ -1,5 +1,4 @@
--- The typed rule columns and the wrong-product tokens of each dose row.
-SELECT VaccineID, VaccineName, DoseNumber, EligibleAgeFromDays, EligibleAgeToDays, MaximumAgeDays, IneligibilityPeriodMonths,
-       CASE WHEN IncompatibleClusterIDs IS NULL OR IncompatibleClusterIDs = '' THEN []::VARCHAR[]
-            ELSE string_split(IncompatibleClusterIDs, ',') END AS IncompatibleCodes
+-- All columns of the schedule, with the wrong-product tokens of each dose row.
+SELECT *, CASE WHEN IncompatibleClusterIDs IS NULL OR IncompatibleClusterIDs = '' THEN []::VARCHAR[]
+               ELSE string_split(IncompatibleClusterIDs, ',') END AS IncompatibleCodes
 FROM immunisation_schedule

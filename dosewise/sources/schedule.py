@@ -8,18 +8,6 @@ from dosewise.plans.codes import incompatible_tokens
 from dosewise.sources.schemas import SCHEDULE
 from dosewise.sources.tables import check_schedule
 
-SCHEDULE_LOAD_COLUMNS = [
-    "VaccineID",
-    "VaccineName",
-    "DoseNumber",
-    "EligibleAgeFromDays",
-    "EligibleAgeToDays",
-    "MaximumAgeDays",
-    "IneligibilityPeriodMonths",
-    "IncompatibleCodes",
-]
-
-
 def load_schedule(schedule: DataFrame) -> DataFrame:
     """All 21 schedule columns plus ``IncompatibleCodes``, the wrong-product list as an
     array of untrimmed tokens (empty for a null or empty list).

@@ -1,4 +1,4 @@
-"""Declared schemas of the four source tables.
+"""Declared schemas of the source tables.
 
 Every reader in the library binds these schemas instead of inferring one, so a
 file whose columns drift fails loudly at the scan rather than deep in a plan.
@@ -42,6 +42,16 @@ CODES = StructType(
     ]
 )
 
+REGISTRATIONS = StructType(
+    [
+        StructField("RegistrationId", LongType()),
+        StructField("LDSBusinessId", StringType()),
+        StructField("PracticeCode", StringType()),
+        StructField("RegisteredFrom", DateType()),
+        StructField("RegisteredTo", DateType()),
+    ]
+)
+
 # The rule table: one row per dose, 21 columns in their stored order.
 SCHEDULE = StructType(
     [

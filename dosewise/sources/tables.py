@@ -38,6 +38,10 @@ def read_codes(spark: SparkSession, path: str) -> DataFrame:
     return _read_parquet(spark, path, schemas.CODES)
 
 
+def read_registrations(spark: SparkSession, path: str) -> DataFrame:
+    return _read_parquet(spark, path, schemas.REGISTRATIONS)
+
+
 def read_schedule(spark: SparkSession, path: str) -> DataFrame:
     """Reads the schedule from Parquet, or from CSV when the path ends in ``.csv``."""
     if path.lower().endswith(".csv"):

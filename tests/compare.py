@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("patients", "observations", "codes_lut", "immunisation_schedule")
+TABLES = ("patients", "observations", "codes_lut", "immunisation_schedule", "registrations")
 
 
 def data_dir(sf: str) -> str:
