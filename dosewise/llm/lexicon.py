@@ -8,7 +8,6 @@ import mmap
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +16,19 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.tables import filesystem, new_folder, stored, unique_name
+from dosewise.llm.merging import merge_in_order
+from dosewise.llm.tables import filesystem, new_folder, unique_name
+from dosewise.storage import stored
 
 LEXICON_WORDS = 1 << 17
 # Text parts remembered per worker, and words counted before a task passes them
 # on; only memory and speed depend on these.
 PARTS_KEPT = 600_000
 WORDS_HELD = 300_000
+# Texts whose new words are looked up together.
+TEXTS_AT_ONCE = 256
+# Words of more bytes than this are merged with a heap.
+LONG_WORD = 200
 
 _SPACE = "\t-\r \x85\xa0  -     　"
 # How the vocabulary's words are cut out of a text before merging.
@@ -57,6 +62,8 @@ class Vocabulary:
     def merge(self, word: bytes) -> list[int]:
         """Ids of a word: the pair of least rank is merged first, the leftmost of equals."""
         ids = [self.of_byte[b] for b in word]
+        if len(ids) > LONG_WORD:
+            return [i for i in merge_in_order(ids, lambda a, b: self.merges.get((a, b))) if i >= 0]
         none = 1 << 62
         get = self.merges.get
         ranks = [get(pair, none) for pair in zip(ids, ids[1:])]
@@ -77,9 +84,9 @@ class Vocabulary:
 def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
     """The transducer's file: words share prefixes and suffixes, outputs add up to a word's number.
 
-    States are numbered so that a state's arcs lie together. An arc has a byte, a
-    target and the number of words that sort before those behind it; the sum along
-    a path is the word's place in the table of ids.
+    An arc has a key, its state and byte in one number, a target, and the number of
+    words that sort before those behind it; the sum along a path is the word's place
+    in the table of ids. Arcs are in the order of their keys.
     """
     order = sorted(words)
     register: dict[tuple, int] = {}
@@ -107,21 +114,18 @@ def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
         path[-1][1].append((last[len(path) - 1], child))
     root = freeze(path.pop())
 
-    first, label, target, skip = [0], bytearray(), [], []
-    for final, arcs, _ in done:
+    key, target, skip = [], [], []
+    for state, (final, arcs, _) in enumerate(done):
         before = final
         for byte, to in arcs:
-            label.append(byte)
+            key.append(state << 8 | byte)
             target.append(to)
             skip.append(before)
             before += done[to][2]
-        first.append(len(label))
     ids = [words[w] for w in order]
     tables = [np.array(x, np.uint32) for x in (
-        first, target, skip, [d[0] for d in done], np.cumsum([0, *map(len, ids)]),
-        [i for x in ids for i in x])]
-    head = np.array([root, len(label), *map(len, tables)], np.uint32)
-    return b"".join([head.tobytes(), *(t.tobytes() for t in tables), bytes(label)])
+        key, target, skip, [d[0] for d in done], np.cumsum([0, *map(len, ids)]), [i for x in ids for i in x])]
+    return b"".join([np.array([root, *map(len, tables)], np.uint32).tobytes(), *(t.tobytes() for t in tables)])
 
 
 class Lexicon:
@@ -130,33 +134,51 @@ class Lexicon:
     def __init__(self, path: str):
         with open(path, "rb") as f:
             self.data = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
-        view = memoryview(self.data)
-        self.root, n_labels, *sizes = view[:32].cast("I")
-        at, tables = 32, []
+        self.root, *sizes = np.frombuffer(self.data, np.uint32, 7).tolist()
+        at, tables = 28, []
         for size in sizes:
-            tables.append(view[at: at + 4 * size].cast("I"))
+            tables.append(np.frombuffer(self.data, np.uint32, size, at) if size else np.zeros(0, np.uint32))
             at += 4 * size
-        self.first, self.target, self.skip, self.final, self.start, self.ids = tables
-        self.labels = bytes(view[at: at + n_labels])
-
-    def get(self, word: bytes) -> list[int] | None:
-        state, number = self.root, 0
-        first, target, skip, find = self.first, self.target, self.skip, self.labels.find
-        for byte in word:
-            arc = find(byte, first[state], first[state + 1])
-            if arc < 0:
-                return None
-            number += skip[arc]
-            state = target[arc]
-        if not self.final[state]:
-            return None
-        return self.ids[self.start[number]: self.start[number + 1]].tolist()
+        self.key, self.target, self.skip, self.final, self.start, self.ids = tables
+
+    def find(self, words: list[bytes]) -> list[list[int] | None]:
+        """Ids of each word, or None. All words follow their arcs in common steps, one byte at a time."""
+        sizes = np.array([len(w) for w in words], np.int64)
+        text = np.frombuffer(b"".join(words), np.uint8).astype(np.uint32)
+        first = np.cumsum(sizes) - sizes
+        state, number = np.full(len(words), self.root, np.uint32), np.zeros(len(words), np.int64)
+        found = np.full(len(words), len(self.key) > 0)
+        at, step = np.flatnonzero(found & (sizes > 0)), 0
+        while len(at):
+            key = state[at] << np.uint32(8) | text[first[at] + step]
+            arc = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+            hit = self.key[arc] == key
+            found[at[~hit]] = False
+            at, arc = at[hit], arc[hit]
+            state[at] = self.target[arc]
+            number[at] += self.skip[arc]
+            step += 1
+            at = at[sizes[at] > step]
+        found[found] = self.final[state[found]] > 0
+        ends = zip(found.tolist(), self.start[np.where(found, number, 0)].tolist(),
+                   self.start[np.where(found, number + 1, 0)].tolist())
+        ids = self.ids
+        return [ids[a:b].tolist() if known else None for known, a, b in ends]
 
 
 class Irregular(Exception):
     """A part that begins or ends with white space, which the text's other parts could join."""
 
 
+def _words_of(part: str) -> list[str]:
+    """Words of a part behind a space. Most are letters alone, or letters and one mark."""
+    if part.isalpha():
+        return [" " + part]
+    if part[-1] in ".,;:!?" and part[:-1].isalpha():
+        return [" " + part[:-1], part[-1]]
+    return _WORDS.findall(" " + part)
+
+
 class Encoder(dict):
     """Ids, as decimal text, of the parts between single spaces."""
 
@@ -164,23 +186,40 @@ class Encoder(dict):
         super().__init__()
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.token = {str(i): b for i, b in vocabulary.bytes.items()}
-        self.ids_of = lru_cache(WORDS_HELD)(self._ids_of)
+        self.ids_of: dict[str, str] = {}
 
-    def _ids_of(self, word: str) -> list[int]:
-        raw = word.encode()
-        return self.lexicon.get(raw) or self.vocabulary.merge(raw)
+    def learn(self, texts: list[str]) -> None:
+        """Encodes the parts that are new in ``texts``, whose new words are all looked up at once.
+
+        The lexicon lacks some words; these are merged.
+        """
+        if len(self) >= PARTS_KEPT:
+            self.clear()
+        if len(self.ids_of) >= WORDS_HELD:
+            self.ids_of.clear()
+        new = {part for text in texts for part in text.split(" ")}.difference(self)
+        parts = {part: _words_of(part) for part in new if part and not (_SPACES.match(part) or _SPACES.match(part[-1]))}
+        known = self.ids_of
+        words = [w for w in {w for own in parts.values() for w in own} if w not in known]
+        raw = [w.encode() for w in words]
+        merge = self.vocabulary.merge
+        for word, own, ids in zip(words, raw, self.lexicon.find(raw)):
+            known[word] = ",".join(map(str, ids or merge(own)))
+        for part, own in parts.items():
+            self[part] = known[own[0]] if len(own) == 1 else ",".join([known[w] for w in own])
 
     def words(self, text: str) -> str:
-        ids: list[int] = []
+        out = []
         for word in _WORDS.findall(text):
-            ids += self.ids_of(word)
-        return ",".join(map(str, ids))
+            ids = self.ids_of.get(word)
+            if ids is None:
+                ids = self.ids_of[word] = ",".join(map(str, self.vocabulary.merge(word.encode())))
+            out.append(ids)
+        return ",".join(out)
 
     def __missing__(self, part: str) -> str:
         if not part or _SPACES.match(part) or _SPACES.match(part[-1]):
             raise Irregular
-        if len(self) >= PARTS_KEPT:
-            self.clear()
         out = self[part] = self.words(" " + part)
         return out
 
@@ -279,9 +318,11 @@ def encode_round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
             rows = []
-            for text in batch.column(1):
-                ids = encoder.encode(text.as_py() or "")
-                rows.append((ids.count(",") + 1 if ids else 0, sha(ids), sha(encoder.decode(ids))))
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = [text.as_py() or "" for text in batch.column(1).slice(first, TEXTS_AT_ONCE)]
+                encoder.learn(texts)
+                for ids in map(encoder.encode, texts):
+                    rows.append((ids.count(",") + 1 if ids else 0, sha(ids), sha(encoder.decode(ids))))
             n, of_ids, of_text = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],

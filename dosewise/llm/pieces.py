@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dosewise.llm.merging import merge_in_order
+
 SPACE = "▁"
 # Characters merged at once. A longer text is merged in stretches of about this size.
 BLOCK_CHARS = 1 << 19
@@ -130,34 +131,10 @@ class PieceEncoder:
     def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.pairs.get(self._key(left, right), self.none)
 
-    def _merge_long(self, symbols: np.ndarray) -> np.ndarray:
-        """Symbols after all merges of one word; -1 where a symbol went into its left neighbour."""
-        ids = symbols.tolist()
-        n = len(ids)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        made = self._pair(symbols[:-1], symbols[1:])
-        heap = [(r, i, ids[i], ids[i + 1], m) for i, (r, m) in enumerate(zip(self.rank[made].tolist(), made.tolist())) if m != self.none]
-        heapq.heapify(heap)
-        while heap:
-            _, i, a, b, m = heapq.heappop(heap)
-            j = after[i]
-            if ids[i] != a or j >= n or ids[j] != b:
-                continue  # one of the two has been merged since
-            ids[i], ids[j] = m, -1
-            after[i] = after[j]
-            if after[i] < n:
-                before[after[i]] = i
-            for x in (before[i], i):
-                if x >= 0 and after[x] < n:
-                    y = after[x]
-                    new = self._made_by(ids[x], ids[y])
-                    if new != self.none:
-                        heapq.heappush(heap, (int(self.rank[new]), x, ids[x], ids[y], new))
-        return np.array(ids, np.int32)
-
     @lru_cache(1 << 16)
-    def _made_by(self, a: int, b: int) -> int:
-        return int(self._pair(np.array([a]), np.array([b]))[0])
+    def _made_by(self, a: int, b: int) -> int | None:
+        made = int(self._pair(np.array([a]), np.array([b]))[0])
+        return None if made == self.none else int(self.rank[made]) << 32 | made
 
     def merge(self, symbol: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Merges the words that begin at ``starts``, all in common rounds.
@@ -171,7 +148,7 @@ class PieceEncoder:
         sizes = np.diff(starts, append=len(symbol))
         for word in np.flatnonzero(sizes > LONG_WORD):
             at = slice(starts[word], starts[word] + sizes[word])
-            out[at] = self._merge_long(symbol[at])
+            out[at] = merge_in_order(symbol[at].tolist(), self._made_by)
         single = sizes == 1
         out[starts[single]] = symbol[starts[single]]
         open_ = (sizes > 1) & (sizes <= LONG_WORD)

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.tables import stored
+from dosewise.llm.tables import put_back, set_aside, with_columns
+from dosewise.storage import stored
 
 # Kinds in the order in which spans of one start are listed. The first three are
 # reported wherever they match; "owned" spans are those that only one owner has.
@@ -114,8 +115,7 @@ def _scan(docs: DataFrame, owner: str, repository: str, carry: tuple[str, ...])
             names = batch.schema.names[:-1]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, kind)], names=[*names, "_found"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keep.schema.fields[:-1])
-    return keep.mapInArrow(run, f"{fields}, _found {_FOUND}").withColumn("_row", F.monotonically_increasing_id())
+    return keep.mapInArrow(run, with_columns(keep.schema.fields[:-1], f"_found {_FOUND}")).withColumn("_row", F.monotonically_increasing_id())
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
@@ -178,20 +178,29 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     Values that many owners publish are examples and stay, and so do opaque strings
     that nothing shows to be credentials, such as paths and identifiers. Texts
-    without secrets, and nulls, are returned as they are.
+    without secrets, and nulls, are returned as they are, and so are all columns but
+    ``text`` and ``n_chars``, whatever their names.
     """
-    names = tuple(docs.columns)
-    found = scan_secrets(docs, "source", "source", names)
+    found = scan_secrets(set_aside(docs, "source", "text"), "source", "source", ("text", "_rest"))
     live = F.filter("spans", lambda s: s["sure"] & (s["owners"] < EXAMPLE_OWNERS))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(acc: Column, s: Column) -> Column:
-        # Spans may overlap; a later one then covers only what the earlier left.
-        before = F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"])
-        parts = F.when(s["start"] >= acc["at"], F.concat(acc["parts"], F.array(before, F.lit("[secret]"))))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.coalesce(parts, acc["parts"]).alias("parts"))
-
-    clean = F.aggregate(live, start, step, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
-    return (found.withColumn("text", F.when(F.size(live) > 0, clean).otherwise(F.col("text")))
-            .withColumn("n_chars", F.length("text").cast("long")).select(*names))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, spans in zip(batch.column(0), batch.column(2)):
+                text, parts, at = text.as_py(), [], 0
+                for span in spans.as_py():
+                    # Spans may overlap; a later one then covers only what the earlier left.
+                    if span["start"] >= at:
+                        parts += [text[at: span["start"]], "[secret]"]
+                    at = max(at, span["end"])
+                texts.append("".join([*parts, text[at:]]) if parts else text)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column(1)], names=["text", "_rest"])
+
+    places = F.transform(live, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    clean = found.select("text", "_rest", places.alias("places")).mapInArrow(run, found.select("text", "_rest").schema)
+    columns = put_back(docs.columns)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col("text").isNotNull(), F.length("text")).otherwise(F.col("_rest.n_chars"))
+        columns = put_back(docs.columns, n_chars=n_chars.cast(docs.schema["n_chars"].dataType))
+    return clean.select(*columns)

@@ -12,9 +12,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dosewise.llm.components import connected_components
+from dosewise.operators.components import connected_components
 from dosewise.llm.shingles import mixed, text_shingles
-from dosewise.llm.tables import stored
+from dosewise.llm.tables import put_back, set_aside, with_columns
+from dosewise.storage import stored
 
 # Shingles are counted in this many buckets. The counts only order the shingles
 # from rare to common, so collisions cost time and never a result.
@@ -22,8 +23,14 @@ BUCKET_BITS = 21
 _PARTS = 64
 # Longest prefixes ask for this many shared shingles.
 MOST_MATCHES = 4
-# 64-bit words in the sketch of a set. Wider sketches rule out more pairs of long texts.
-SKETCH_WORDS = 8
+
+
+def sketch_words(percent: int) -> int:
+    """64-bit words in the sketch of a set: enough to tell sets of about 1,000 shingles apart.
+
+    The less alike linked sets may be, the more bits of their sketches may differ.
+    """
+    return max(1, round(72 * (100 - percent) / (100 + percent)))
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -57,13 +64,13 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(zlib.decompress(c), np.int64) for _, c in rows])
 
 
-def _sketch(hashes: np.ndarray) -> np.ndarray:
+def _sketch(hashes: np.ndarray, size: int) -> np.ndarray:
     """Whether an odd number of the set's shingles falls on each bit.
 
     A shingle that two sets share changes both sketches alike, so the sketches
     differ in no more bits than the sets do in shingles.
     """
-    odd = np.bincount((hashes % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    odd = np.bincount((hashes % np.uint64(64 * size)).astype(np.int64), minlength=64 * size) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -104,16 +111,15 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 order = np.lexsort((own, count))[:keep]
                 length, k = _prefix(count[order].astype(np.float64), len(own), percent) if len(own) else (0, 0)
                 prefix.append(own[order[:length]].view(np.int64))
-                sketch.append(_sketch(own))
+                sketch.append(_sketch(own, sketch_words(percent)))
                 matches.append(k)
                 weight.append(int(np.log2(count[order[:length]] + 1.0).sum() * 1000 / max(length, 1)))
             kinds = pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32(), pa.list_(pa.int64())
             new = [pa.array(c, k) for c, k in zip((size, one, two, prefix, matches, weight, sketch), kinds)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *_OWN])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return stored(docs.mapInArrow(run, f"{fields}, _size int, _one long, _two long, _prefix array<long>, "
-                                       "_matches int, _weight int, _sketch array<long>")
+    return stored(docs.mapInArrow(run, with_columns(docs.schema.fields, "_size int, _one long, _two long, _prefix array<long>, "
+                                                                        "_matches int, _weight int, _sketch array<long>"))
                   .withColumn("_row", F.monotonically_increasing_id()), "shingle-sets")
 
 
@@ -127,7 +133,7 @@ def _may_link(a: Column, b: Column, most: Column, percent: int) -> Column:
 
 def _sketches_allow(a: str, b: str, sizes: Column, percent: int) -> Column:
     """Whether the sketches in columns ``a`` and ``b`` differ in few enough bits for a link."""
-    differing = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS))
+    differing = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(sketch_words(percent)))
     return differing * (100 + percent) <= sizes * (100 - percent)
 
 
@@ -137,8 +143,14 @@ def _linked(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> Data
     The texts travel to their pairs and are cut into shingles there: compressed
     text takes a fraction of the room of its hashes.
     """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [zlib.compress(t.as_buffer() or b"", 1) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["_row", "text"])
+
+    unpacked = lambda packed: pa.array([zlib.decompress(t.as_buffer()) for t in packed], pa.binary()).cast(pa.string())
     needed = pairs.select(F.explode(F.array("a", "b")).alias("_row")).distinct()
-    texts = stored(rows.select("_row", "text").join(needed, "_row"), "candidate-texts")
+    texts = stored(rows.select("_row", "text").join(needed, "_row").mapInArrow(pack, "_row long, text binary"), "candidate-texts")
     side = lambda s: texts.select(F.col("_row").alias(s), F.col("text").alias(f"text_{s}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,10 +158,10 @@ def _linked(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> Data
             alike = []
             # Pairs arrive in the order of b, so most have the same second text as the one before.
             known, own_b = None, None
-            firsts = text_shingles(batch.column(2), words)
+            firsts = text_shingles(unpacked(batch.column(2)), words)
             for b, at, own_a in zip(batch.column(1).to_pylist(), range(len(batch)), firsts):
                 if b != known:
-                    known, own_b = b, next(text_shingles(batch.column(3).slice(at, 1), words))
+                    known, own_b = b, next(text_shingles(unpacked(batch.column(3).slice(at, 1)), words))
                 common = len(np.intersect1d(own_a, own_b, assume_unique=True))
                 alike.append(common * 100 >= (len(own_a) + len(own_b) - common) * percent)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
@@ -203,9 +215,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         joined.withColumnRenamed("node", "_row"), "_row", "left").select(
         "_row", "lost", F.coalesce("component", "_row").alias("component"))
     open_posts = posts.drop("leader").join(known, "_row")
-    mixed_shingles = (open_posts.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                      .where("x <> y").select("shingle"))
-    open_posts = stored(open_posts.join(mixed_shingles, "shingle").join(rows.select("_row", "_sketch"), "_row"), "open-postings")
+    mixed_posts = open_posts.withColumns({"x": F.min("component").over(of), "y": F.max("component").over(of)}).where("x <> y").drop("x", "y")
+    open_posts = stored(mixed_posts.join(rows.select("_row", "_sketch"), "_row"), "open-postings")
     side = lambda s: open_posts.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in (
         "_row", "_size", "_matches", "at", "lost", "component", "_sketch")])
     a, b = F.col("_size_a"), F.col("_size_b")
@@ -244,7 +255,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of every group of near copies: the one with the smallest doc_id."""
-    groups = similar_groups(docs, words, percent)
+    """One document of every group of near copies: the one with the smallest doc_id.
+
+    All columns are handed on unchanged, whatever their names.
+    """
+    groups = similar_groups(set_aside(docs, "doc_id", "text"), words, percent)
     kept = groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("m"))
-    return groups.join(kept.select(F.col("m.row").alias("row")), "row", "left_semi").select(*docs.columns)
+    return groups.join(kept.select(F.col("m.row").alias("row")), "row", "left_semi").select(*put_back(docs.columns))

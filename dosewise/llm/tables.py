@@ -1,26 +1,17 @@
-"""Tables and files that the corpus jobs keep in the cluster's shared folder."""
+"""Files that the corpus jobs keep in the cluster's shared folder, and columns that they only hand on."""
 
 from __future__ import annotations
 
 import uuid
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from dosewise.storage import new_table_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` as a new Parquet table and reads it back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs its own tasks and nothing that was computed before.
-    """
-    path = new_table_path(df.sparkSession, name)
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new shared folder for plain files, as a full address with its scheme."""
     jvm = spark.sparkContext._jvm
@@ -40,3 +31,22 @@ def filesystem(address: str) -> tuple[pafs.FileSystem, str]:
 def unique_name(suffix: str) -> str:
     """A file name that no other attempt of the same task can use."""
     return f"{uuid.uuid4().hex}{suffix}"
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the ``used`` columns, and all but its text in the one column ``_rest``.
+
+    A step that adds columns of its own then cannot clash with those of ``docs``,
+    whatever their names. :func:`put_back` returns them.
+    """
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_rest"))
+
+
+def put_back(columns: list[str], **changed: Column) -> list[Column]:
+    """The original ``columns`` from a table with ``text`` and ``_rest``; ``changed`` ones are replaced."""
+    return [changed.get(c, F.col("text") if c == "text" else F.col("_rest").getField(c)).alias(c) for c in columns]
+
+
+def with_columns(fields: list[StructField], new: str) -> StructType:
+    """The schema of ``fields`` and the ``new`` columns, which are written as in SQL."""
+    return StructType([*fields, *StructType.fromDDL(new).fields])

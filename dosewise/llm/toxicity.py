@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dosewise.llm.tables import with_columns
+
 # Labelled texts that the model is fitted on, at most; chosen by a hash of the id.
 FIT_ROWS = 20_000
 BUCKETS = 1 << 20
@@ -247,9 +249,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
                 [*batch.columns, pa.array(result, pa.float64()), pa.array([int(s >= threshold) for s in result], pa.int32()),
                  pa.array(marked, spans)], names=[*batch.schema.names, *new])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(run, f"{fields}, score double, predicted int, "
-                                "toxic_passages array<struct<start:int,end:int,score:double>>")
+    return docs.mapInArrow(run, with_columns(
+        docs.schema.fields, "score double, predicted int, toxic_passages array<struct<start:int,end:int,score:double>>"))
 
 
 def held_out(doc_id: str = "doc_id"):
