@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dosewise.llm import packing, secrets, similar, toxicity
-from dosewise.llm.tables import stored
+from dosewise.llm.tables import put_back, set_aside
+from dosewise.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without those that the toxicity model rejects; learns from the labels in ``folder``."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~toxicity.held_out())
     model = toxicity.fit_toxicity(docs, labels)
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    scored = toxicity.score_toxicity(set_aside(docs, "text"), model)
+    return scored.where("predicted = 0").select(*put_back(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
