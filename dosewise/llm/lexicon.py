@@ -8,6 +8,7 @@ import mmap
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ class Vocabulary:
             return [i for i in merge_in_order(ids, lambda a, b: self.merges.get((a, b))) if i >= 0]
         none = 1 << 62
         get = self.merges.get
-        ranks = [get(pair, none) for pair in zip(ids, ids[1:])]
+        ranks = list(map(get, zip(ids, ids[1:]), repeat(none)))
         while ranks:
             best = min(ranks)
             if best == none:
@@ -188,8 +189,8 @@ class Encoder(dict):
         self.token = {str(i): b for i, b in vocabulary.bytes.items()}
         self.ids_of: dict[str, str] = {}
 
-    def learn(self, texts: list[str]) -> None:
-        """Encodes the parts that are new in ``texts``, whose new words are all looked up at once.
+    def learn(self, texts: list[list[str]]) -> None:
+        """Encodes the new parts of ``texts``, which are cut at spaces; all new words are looked up at once.
 
         The lexicon lacks some words; these are merged.
         """
@@ -197,7 +198,7 @@ class Encoder(dict):
             self.clear()
         if len(self.ids_of) >= WORDS_HELD:
             self.ids_of.clear()
-        new = {part for text in texts for part in text.split(" ")}.difference(self)
+        new = set(chain.from_iterable(texts)).difference(self)
         parts = {part: _words_of(part) for part in new if part and not (_SPACES.match(part) or _SPACES.match(part[-1]))}
         known = self.ids_of
         words = [w for w in {w for own in parts.values() for w in own} if w not in known]
@@ -223,15 +224,15 @@ class Encoder(dict):
         out = self[part] = self.words(" " + part)
         return out
 
-    def encode(self, text: str) -> str:
-        """Ids of a text, joined by commas."""
+    def encode(self, text: str, parts: list[str] | None = None) -> str:
+        """Ids of a text, joined by commas; ``parts`` is the text cut at spaces, if that is at hand."""
         for token, i in self.vocabulary.special.items():
             if token in text:
                 first, *rest = map(self.encode, text.split(token))
                 return ",".join([x for x in (first, *(y for part in rest for y in (str(i), part))) if x])
         if not text:
             return ""
-        first, *rest = text.split(" ")
+        first, *rest = parts or text.split(" ")
         try:
             if rest and (not first or _SPACES.match(first[-1])):
                 raise Irregular
@@ -320,8 +321,9 @@ def encode_round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             rows = []
             for first in range(0, len(batch), TEXTS_AT_ONCE):
                 texts = [text.as_py() or "" for text in batch.column(1).slice(first, TEXTS_AT_ONCE)]
-                encoder.learn(texts)
-                for ids in map(encoder.encode, texts):
+                parts = [text.split(" ") for text in texts]
+                encoder.learn(parts)
+                for ids in map(encoder.encode, texts, parts):
                     rows.append((ids.count(",") + 1 if ids else 0, sha(ids), sha(encoder.decode(ids))))
             n, of_ids, of_text = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(

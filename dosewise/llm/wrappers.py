@@ -7,18 +7,21 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.storage import stored
 
-# A text is part of a host's template if it stands in the same place on this share
-# of at least so many different pages.
+# A text is part of a host's template if it surely stands in the same place on this share
+# of the host's different pages: the lower end of the share's confidence interval counts,
+# at the square of this many standard errors. Fewer pages than TEMPLATE_PAGES never suffice.
 TEMPLATE_SHARE = 0.8
-TEMPLATE_PAGES = 8
+CERTAINTY = 2.0
+TEMPLATE_PAGES = round(CERTAINTY * TEMPLATE_SHARE / (1 - TEMPLATE_SHARE))
+# Blocks nested deeper than this share the place of that depth.
+MOST_DEPTH = 150
 # Pages are near copies if more than this share of the text in their main elements is
 # common, that is, stands in the same place on at least this share of the host's pages.
 COPY_SHARE = 0.5
@@ -41,6 +44,9 @@ NOISE_WORDS = frozenset("""
     pagination pager popup promo promoted promotion recommended related replies reply respond responses search share
     sharing shares sidebar sidebars signup social sponsor sponsored subscribe subscription toolbar widget widgets
 """.split())
+# Words that make a name tell of a state of the page, as in "has-sidebar" or "comments-open".
+STATES = frozenset("allowed are closed disabled enabled has is no not open with without".split())
+ARTICLES = ("article", "main")
 # What a new element closes if it is still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -50,41 +56,53 @@ _TOKEN = re.compile(
     r"|<(script|style|title|xmp|noembed|noframes)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[!?/a-z][^>]*>", re.IGNORECASE | re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 
 @lru_cache(20_000)
 def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """Label of an element in the tree, and whether its text is noise."""
-    names = [re.sub(r"\d+", "", n.strip("\"'").lower()) for n in _NAMES.findall(attributes)]
-    words = {w for n in names for w in re.split(r"[^a-z]+", n)}
-    noise = tag in NOISE or bool(words & NOISE_WORDS) or bool(_HIDDEN.search(attributes))
-    first = names[0].split()[0] if names and names[0].split() else ""
-    return (f"{tag}.{first}" if first else tag).replace("/", ""), noise
+    """Label of an element in the tree, and whether its text is noise by itself."""
+    values: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), value.strip("\"'").lower())
+    names = [name for a in ("class", "id", "role") for name in re.sub(r"\d+", "", values.get(a, "")).split()]
+    words = [set(re.split(r"[^a-z]+", name)) for name in names]
+    hidden = "hidden" in values or values.get("aria-hidden") == "true" or bool(
+        re.search(r"display\s*:\s*none", values.get("style", "")))
+    if tag in ("html", "body"):
+        noise = False
+    elif tag in ARTICLES:  # unless it is a comment or an advert as a whole
+        noise = hidden or any(name in NOISE_WORDS for name in names)
+    else:
+        noise = tag in NOISE or hidden or any(w & NOISE_WORDS and not w & STATES for w in words)
+    return (f"{tag}.{names[0]}" if names else tag).replace("/", ""), noise
 
 
 def read_blocks(html: str) -> list[tuple[str, bool, bool, str]]:
     """Text blocks of a page in order: (place, noise, in the main element, text).
 
     A place is the path of block elements; siblings of one label share it, which
-    folds repeated parts of a page into one node.
+    folds repeated parts of a page into one node. Whatever stands in a noise element
+    is noise, with two exceptions: a form that holds more text than the page has
+    outside of it is the page's frame, and if a page has an article only inside noise
+    elements, these are not noise.
     """
-    out: list[tuple[str, bool, bool, str]] = []
+    out: list[tuple[str, tuple[int, ...], bool, str]] = []
     held: list[str] = []
-    # Open elements as (tag, place, noise, main); inline ones keep their parent's place.
-    stack = [("", "", False, False)]
+    # Tags of noise elements, and which of them hold an article.
+    noisy_tags: list[str] = []
+    holders: set[int] = set()
+    # Open elements as (tag, place, noise elements around, main, depth); inline ones keep their parent's place.
+    stack: list[tuple[str, str, tuple[int, ...], bool, int]] = [("", "", (), False, 0)]
 
     def flush() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            out.append((*stack[-1][1:], text))
+            out.append((*stack[-1][1:4], text))
 
     def close(to: int) -> None:
-        if any(x[0] in BLOCKS for x in stack[to:]):
-            flush()
-        elif any(x[2] for x in stack[to:]) and not stack[to - 1][2]:
+        if any(x[0] in BLOCKS for x in stack[to:]) or stack[-1][2] != stack[to - 1][2]:
             flush()
         del stack[to:]
 
@@ -120,16 +138,35 @@ def read_blocks(html: str) -> list[tuple[str, bool, bool, str]]:
                     break
             flush()
         label, noise = _element(tag, m[4])
-        _, place, noisy, main = stack[-1]
+        _, place, around, main, depth = stack[-1]
         if tag == "header" and not main:
             noise = True
-        if noise and not noisy:
+        if noise:
             flush()
-        inside = main or tag in ("article", "main") and not (noise or noisy)
-        stack.append((tag, f"{place}/{label}" if tag in BLOCKS else place, noisy or noise, inside))
+        elif tag in ARTICLES:
+            holders.update(around)
+        if noise:
+            around = (*around, len(noisy_tags)) if len(around) < MOST_DEPTH else around
+            noisy_tags.append(tag)
+        if tag in BLOCKS and depth < MOST_DEPTH:
+            place, depth = f"{place}/{label}", depth + 1
+        stack.append((tag, place, around, main or tag in ARTICLES and not noise, depth))
     held.append(html[at:])
     flush()
-    return out
+    return _judged(out, noisy_tags, holders)
+
+
+def _judged(blocks: list[tuple[str, tuple[int, ...], bool, str]], noisy_tags: list[str],
+            holders: set[int]) -> list[tuple[str, bool, bool, str]]:
+    """Decides which of the noise elements around each block count."""
+    size = {(): 0}
+    for _, around, _, text in blocks:
+        if len(around) < 2:
+            size[around] = size.get(around, 0) + len(text)
+    frames = {x[0] for x, n in size.items() if x and noisy_tags[x[0]] == "form" and n > size[()]}
+    if not any(main and frames.issuperset(around) for _, around, main, _ in blocks):
+        frames |= holders
+    return [(place, not frames.issuperset(around), main, text) for place, around, main, text in blocks]
 
 
 def _tree(places: str) -> dict[str, list[str]]:
@@ -188,11 +225,16 @@ def _digest(text: str) -> int:
     return zlib.crc32(text.encode()) << 20 | len(text) & 0xFFFFF
 
 
-def _host(url: str | None) -> str:
-    try:
-        return urlsplit(url or "").hostname or ""
-    except ValueError:
-        return ""
+def _host(url: str = "url") -> Column:
+    """Host name in an address, or an empty string."""
+    return F.lower(F.coalesce(F.regexp_extract(url, r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1), F.lit("")))
+
+
+def _surely(n: str, pages: str) -> Column:
+    """Lower end of the confidence interval (Wilson's) for the share ``n`` of ``pages``."""
+    n, pages = F.col(n), F.col(pages)
+    margin = F.sqrt(CERTAINTY * (n * (pages - n) / pages + CERTAINTY / 4))
+    return (n + CERTAINTY / 2 - margin) / (pages + CERTAINTY)
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -206,16 +248,16 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for url, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
                 blocks = [x for x in read_blocks(html.as_py() or "") if not x[1]]
                 if blocks:
-                    rows.append((_host(url), _shape(blocks), [x[0].replace(" ", "") for x in blocks], [_digest(x[3]) for x in blocks],
+                    rows.append((host, _shape(blocks), [x[0].replace(" ", "") for x in blocks], [_digest(x[3]) for x in blocks],
                                  [x[2] for x in blocks]))
             kinds = pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
                                              names=["host", "shape", "places", "texts", "inside"])
 
-    pages = stored(pages.select("url", "html").mapInArrow(
+    pages = stored(pages.select(_host().alias("host"), "html").where("host <> ''").mapInArrow(
         shapes, "host string, shape string, places array<string>, texts array<long>, inside array<boolean>"), "page-shapes")
     reference = (pages.groupBy("host", "shape").agg(F.count("*").alias("n")).groupBy("host")
                  .agg(F.max(F.struct("n", "shape")).alias("m"), F.sum("n").alias("pages"))
@@ -239,8 +281,10 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
               .groupBy("host", "place", "text").agg(F.count("*").alias("n"), F.max("inside").alias("inside"))
               .where(F.col("n") >= TEMPLATE_PAGES * COPY_SHARE))
     common = stored(_with_pages(stored(counts, "node-texts")).where(F.col("n") >= COPY_SHARE * F.col("pages")), "common-texts")
-    constant = common.where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-    own = _without_copies(distinct, common.where("inside")).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    # Rounding must not decide about texts that all of the fewest pages share.
+    sure = _surely("n", "pages") >= TEMPLATE_SHARE - 1e-9
+    constant = common.where(sure)
+    own = _without_copies(distinct, common.where("inside")).where(sure)
     constant = (constant.where("not inside").select("host", "place", "text")
                 .unionByName(constant.where("inside").select("host", "place", "text").join(own, ["host", "place", "text"], "left_semi"))
                 .groupBy("host").agg(F.collect_list(F.struct("place", "text")).alias("constant")))
@@ -297,11 +341,10 @@ def main_text(html: str, reference: str | None = None, constant: frozenset[tuple
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of every row of ``pages`` (page_id, url, html), with its length.
 
-    A null or empty html has an empty text; a page without a host, or of a host with
-    few pages, is read without a wrapper.
+    A null or empty html has an empty text; a page without a host is read without a
+    wrapper.
     """
     wrappers = stored(induce_wrappers(pages), "wrappers")
-    host = F.udf(_host, "string")
     pages = pages.select("page_id", "url", "html")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,5 +361,5 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         known = pages.withColumns({"reference": F.lit(None).cast("string"),
                                    "constant": F.lit(None).cast("array<struct<place:string,text:long>>")})
     else:
-        known = pages.withColumn("host", host("url")).join(wrappers, "host", "left").select(*pages.columns, "reference", "constant")
+        known = pages.withColumn("host", _host()).join(wrappers, "host", "left").select(*pages.columns, "reference", "constant")
     return known.mapInArrow(run, "page_id long, url string, text string, n_chars long")

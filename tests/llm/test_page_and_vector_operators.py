@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 
 from dosewise.llm import archives, neighbours, wrappers
 
@@ -34,6 +35,36 @@ def test_page_text_is_the_article():
     assert wrappers.main_text("") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="home has-sidebar">{}</body>',
+    '<article class="post comments-open">{}</article>',
+    '<main class="content no-sidebar">{}</main>',
+    '<article data-note="the hidden valley" title="hidden">{}</article>',
+    '<form action="/"><div class=nav>menu</div>{}<input name=q></form>',
+    '<p hidden>Skip</p><form id=f><header>Site</header><div>{}</div></form>',
+    '<div class="sidebar layout"><nav>menu</nav><article>{}</article></div>',
+    '<article>{}<section id=comments><article class=comment-body><p>Nice!</p></article></section></article>',
+    '<article>{}</article><ol class=comment-list><article><p>Nice!</p></article></ol>',
+    '<div>{}</div><form><p>Your address</p><input></form>',
+    "<div>" * 5000 + "{}" + "</div>" * 5000,
+])
+def test_article_is_found_on_pages_of_many_forms(page):
+    assert wrappers.main_text(page.replace("{}", "<h1>River rises</h1><p>The lower town is flooded.</p>")) == (
+        "River rises\nThe lower town is flooded.")
+
+
+def test_hidden_parts_are_left_out():
+    for attributes in ("hidden", 'aria-hidden="true"', 'style="color:red; display: none"', "id='cookie-notice'"):
+        assert wrappers.main_text(f"<p>seen</p><div {attributes}>unseen</div>") == "seen"
+
+
+def test_hosts_with_deeply_nested_pages(spark):
+    deep = lambda i: "<div>" * 1500 + f"<p>Story {i}</p>" + "</div>" * 1500 + "<div>Always here</div>"
+    pages = [(i, f"https://user@Deep.example:80/{i}", deep(i)) for i in range(9)]
+    found = wrappers.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(9)}
+
+
 def test_texts_that_a_host_repeats_are_template(spark):
     pages = [(i, f"http://h.example/{i}", f"<body><div>Always here</div><div><p>Story {i} of many</p></div></body>") for i in range(12)]
     df = spark.createDataFrame([*pages, (99, None, None)], "page_id long, url string, html string")
