@@ -4,7 +4,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import AS_OF, D, born_days_before, sources
 from compare import bag
@@ -12,7 +11,6 @@ from dosewise.plans.course import course_status_report
 from dosewise.plans.eligibility import lockout_history
 from dosewise.plans.events import event_counts, vaccine_events
 from dosewise.streaming import jobs as streaming
-from dosewise.streaming import tables
 
 
 @pytest.fixture()
@@ -45,7 +43,7 @@ def test_events(spark, arrivals):
 def test_dose_counts(spark, arrivals):
     deliver, whole = arrivals
     out = deliver(streaming.run_dose_count_stream)
-    got = {tuple(r) for r in spark.read.parquet(tables.latest_version(spark, out)).collect()}
+    got = {tuple(r) for r in streaming.read_dose_counts(spark, out).collect()}
     # The lookup lists FL_ADM twice, so each of the 501 flu records gives two events.
     # IC_DRUG is a wrong product for the first infant dose and a right one for the second.
     assert got == {(1, D("2024-06-01"), 1), (2, D("2024-06-01"), 1), (1, D("2024-07-01"), 1), (2, D("2024-07-01"), 1),
@@ -56,21 +54,27 @@ def test_dose_counts(spark, arrivals):
 def test_lockout_alerts(spark, arrivals):
     deliver, whole = arrivals
     out = deliver(streaming.run_lockout_alert_stream)
-    state = spark.read.parquet(tables.latest_version(spark, f"{out}/state"))
+    state = streaming.read_lockouts(spark, out)
     expected = lockout_history(event_counts(whole, AS_OF)).select(*streaming.LOCKOUT_KEYS, "EligibleAgainDate")
     assert bag(state.select(*expected.columns).collect()) == bag(expected.collect())
     # The third part brings an older wrong product, which extends no lockout.
     alerts = streaming.read_alerts(spark, out)
-    assert {r["AlertBatch"] for r in alerts.collect()} == {0, 1}
+    assert {r["Batch"] for r in alerts.collect()} == {0, 1}
 
 
-@pytest.mark.parametrize("compact_every", [50, 2])
-def test_status_refresh(spark, arrivals, monkeypatch, compact_every):
-    monkeypatch.setattr(streaming, "COMPACT_EVERY", compact_every)
+def test_status_refresh(spark, arrivals):
     deliver, whole = arrivals
     out = deliver(streaming.run_status_refresh_stream)
     got = streaming.read_status_report(spark, out)
     assert bag(got.collect()) == bag(course_status_report(whole, AS_OF).collect())
-    last = spark.read.parquet(tables.latest_version(spark, f"{out}/report", before=2))
-    assert last.select(F.max("Batch")).first()[0] == 1
-    assert {r[0] for r in last.select("LDSBusinessId").distinct().collect()} == {"A", "B"}  # only changed patients
+    first = spark.read.parquet(f"{out}/report").where("Batch = 0")
+    assert {r[0] for r in first.select("LDSBusinessId").distinct().collect()} == {"A", "B"}  # only changed patients
+
+
+def test_repeated_batch_replaces_itself(spark):
+    path = os.path.join(spark.sparkContext.getCheckpointDir(), f"batches-{uuid.uuid4().hex}")
+    counts = lambda n: spark.createDataFrame([(1, D("2024-01-01"), n)], "VaccineID int, EventMonth date, Doses long")
+    assert streaming.read_dose_counts(spark, path).count() == 0
+    for batch, n in ((0, 3), (1, 5), (1, 7)):
+        streaming._write_batch(counts(n), path, batch)
+    assert [r.Doses for r in streaming.read_dose_counts(spark, path).collect()] == [10]
