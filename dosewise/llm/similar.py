@@ -208,6 +208,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             .join(size, "leader").where(_may_link(F.col("size_a"), F.col("size_b"), F.col("size_a") - F.col("last") - 1 + F.col("n"), percent))
             .groupBy("_row").agg(F.max(F.struct("n", "leader")).alias("m"))
             .select(F.col("_row").alias("a"), F.col("m.leader").alias("b")))
+    sketched = lambda s: rows.select(F.col("_row").alias(s), F.col("_size").alias(f"_size_{s}"), F.col("_sketch").alias(f"_sketch_{s}"))
+    star = star.join(sketched("a"), "a").join(sketched("b"), "b").where(
+        _sketches_allow("_sketch_a", "_sketch_b", F.col("_size_a") + F.col("_size_b"), percent)).select("a", "b")
     near = stored(_linked(stored(star, "first-pairs"), rows, words, percent), "first-links")
     joined = connected_components(near)
 
