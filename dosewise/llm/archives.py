@@ -141,7 +141,7 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
 
 
 class IndexFile:
-    """Lookups in one index file: binary search in the directory, then in a block."""
+    """One index file: binary search in its directory, then in a block."""
 
     def __init__(self, fs, path: str):
         self.file = fs.open_input_file(path)
@@ -150,64 +150,90 @@ class IndexFile:
         rows = [x.split("\t") for x in zlib.decompress(self.file.read_at(size, at)).decode().split("\n")]
         self.keys = [r[0] for r in rows]
         self.places = [(int(r[1]), int(r[2])) for r in rows]
-        self.block: tuple[int, list[list[str]], list[str]] = (-1, [], [])
-
-    def _lines(self, i: int) -> tuple[list[list[str]], list[str]]:
-        if self.block[0] != i:  # sorted requests read each block once
-            start, size = self.places[i]
-            rows = [x.split("\t") for x in zlib.decompress(self.file.read_at(size, start)).decode().split("\n")]
-            self.block = i, rows, [r[0] for r in rows]
-        return self.block[1:]
-
-    def find(self, key: str) -> Iterator[list[str]]:
-        """All captures of a key: page_id, archive, start and size as text."""
-        key = key.replace("\t", "%09")
+
+    def blocks(self, key: str) -> list[tuple[int, int]]:
+        """Start and size of every block that can hold the key."""
         # The block before the first one that starts with the key may end with it.
-        for i in range(max(bisect_left(self.keys, key) - 1, 0), bisect_right(self.keys, key)):
-            rows, keys = self._lines(i)
-            for row in rows[bisect_left(keys, key): bisect_right(keys, key)]:
-                yield row[1:]
+        return self.places[max(bisect_left(self.keys, key) - 1, 0): bisect_right(self.keys, key)]
 
 
-def find_captures(keys: DataFrame, index: DataFrame, folder: str) -> DataFrame:
-    """Captures of every key in ``keys`` (url_key): page_id, archive, start, size.
+def index_blocks(keys: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """Index blocks that can hold the keys in ``keys`` (url_key): url_key, index, start, size.
 
-    A key is sent to the index files whose range includes it: each file is one task
-    input with its requests in order. Keys are looked up once however often they
-    are asked for. The list of files grows with the number of tasks that wrote the
-    index, not with the captures.
+    Keys are looked up once however often they are asked for. The driver holds one
+    range of keys per index file, so its list grows with the number of tasks that
+    wrote the index and not with the captures.
     """
     files = sorted((r.first_key, r.last_key, r["index"]) for r in index.collect())
-    if not files:
-        return keys.select(F.lit(0).cast("long").alias("page_id"), F.lit("").alias("archive"), F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("size")).limit(0)
     shared = keys.sparkSession.sparkContext.broadcast(files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, path = filesystem(folder)
         files, open_files = shared.value, {}
-        firsts = [f[0] for f in files]
+        lasts = [f[1] for f in files]
         for batch in batches:
             rows = []
             for key in batch.column(0).to_pylist():
-                plain = key.replace("\t", "%09")
-                i = bisect_right(firsts, plain) - 1
-                while i >= 0 and files[i][1] >= plain:
+                # Files are sorted and do not overlap but for a key that several of them share.
+                i = bisect_left(lasts, key)
+                while i < len(files) and files[i][0] <= key:
                     if i not in open_files:
                         if len(open_files) > 4:
                             open_files.clear()
                         open_files[i] = IndexFile(fs, f"{path}/{files[i][2]}")
-                    rows += open_files[i].find(key)
-                    i -= 1
-            ids, names, starts, sizes = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int(x) if x else None for x in ids], pa.int64()), pa.array(names, pa.string()),
-                 pa.array(map(int, starts), pa.int64()), pa.array(map(int, sizes), pa.int64())],
-                names=["page_id", "archive", "start", "size"])
-
-    return (keys.select("url_key").distinct().repartitionByRange("url_key").sortWithinPartitions("url_key")
+                    rows += [(key, files[i][2], *place) for place in open_files[i].blocks(key)]
+                    i += 1
+            kinds = pa.string(), pa.string(), pa.int64(), pa.int64()
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
+                                             names=["url_key", "index", "start", "size"])
+
+    return (keys.select(F.replace("url_key", F.lit("\t"), F.lit("%09")).alias("url_key")).distinct()
+            .repartitionByRange("url_key").sortWithinPartitions("url_key")
+            .mapInArrow(run, "url_key string, index string, start long, size long"))
+
+
+def find_captures(keys: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """Captures of every key in ``keys`` (url_key): page_id, archive, start, size.
+
+    The directories of the index files tell which blocks a key can be in. The blocks
+    are then dealt to tasks by their place, so the captures of one address, however
+    many, are read by as many tasks as their blocks fill, one block at a time.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, path = filesystem(folder)
+        name = file = place = None
+        for batch in batches:
+            rows = []
+            for key, index_name, start, size in zip(*(c.to_pylist() for c in batch.columns)):
+                if index_name != name:
+                    name, file, place = index_name, fs.open_input_file(f"{path}/{index_name}"), None
+                if start != place:  # sorted requests read each block once
+                    place = start
+                    lines = [x.split("\t") for x in zlib.decompress(file.read_at(size, start)).decode().split("\n")]
+                    held = [x[0] for x in lines]
+                rows += lines[bisect_left(held, key): bisect_right(held, key)]
+                if len(rows) >= _SENT_ROWS:
+                    yield _found(rows)
+                    rows = []
+            yield _found(rows)
+
+    return (index_blocks(keys, index, folder).repartitionByRange("index", "start")
+            .sortWithinPartitions("index", "start", "url_key")
             .mapInArrow(run, "page_id long, archive string, start long, size long"))
 
 
+# Captures that a task hands on at once.
+_SENT_ROWS = 8192
+
+
+def _found(lines: list[list[str]]) -> pa.RecordBatch:
+    """Index lines (key, page_id, archive, start, size) as a batch without their keys."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array([int(x[1]) if x[1] else None for x in lines], pa.int64()), pa.array([x[2] for x in lines], pa.string()),
+         pa.array([int(x[3]) for x in lines], pa.int64()), pa.array([int(x[4]) for x in lines], pa.int64())],
+        names=["page_id", "archive", "start", "size"])
+
+
 def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     """Reads the records of ``captures``; neighbouring ones are fetched in one range read."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

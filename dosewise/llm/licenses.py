@@ -5,6 +5,8 @@ Everything runs as Spark expressions in one pass over the texts, without a shuff
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,12 +114,20 @@ def signature_rules() -> list[tuple[str, str, str, str, int, float]]:
     return [(label, f"(?i)(?<![a-z0-9])({pattern})", *rest) for label, pattern, *rest in rules]
 
 
+# Matches of a rule that are gathered at once.
+_BLOCK = 128
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _hits(text: Column, rule: Column) -> Column:
     """Every match of a rule in ``text`` as (start, -end, priority, label, confidence)."""
-    found = F.regexp_extract_all(text, rule["pattern"], F.lit(0))
-    pieces = F.split(text, rule["pattern"], F.lit(-1))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,neg_end:int,priority:int,label:string,confidence:double>>").alias("hits"))
+    matches = F.struct(F.regexp_extract_all(text, rule["pattern"], F.lit(0)).alias("found"),
+                       F.split(text, rule["pattern"], F.lit(-1)).alias("pieces"))
+    hit_type = "array<struct<start:int,neg_end:int,priority:int,label:string,confidence:double>>"
 
     def step(acc: Column, pair: Column) -> Column:
         first = acc["at"] + F.length(pair["piece"])
@@ -126,9 +136,20 @@ def _hits(text: Column, rule: Column) -> Column:
                        rule["label"].alias("label"), rule["confidence"].alias("confidence"))
         return F.struct(last.alias("at"), F.concat(acc["hits"], F.array(hit)).alias("hits"))
 
-    pairs = F.zip_with(found, F.slice(pieces, F.lit(1), F.size(found)),
-                       lambda m, p: F.struct(p.alias("piece"), m.alias("match")))
-    return F.aggregate(pairs, start, step, lambda acc: acc["hits"])
+    # Each step copies the hits before it, so they are gathered in blocks and the
+    # blocks are joined at the end.
+    def block(m: Column, acc: Column, at: Column) -> Column:
+        start = F.struct(acc["at"].alias("at"), F.array().cast(hit_type).alias("hits"))
+        found = F.slice(m["found"], at, F.lit(_BLOCK))
+        pairs = F.zip_with(F.slice(m["pieces"], at, F.size(found)), found, lambda p, f: F.struct(p.alias("piece"), f.alias("match")))
+        return _once(F.aggregate(pairs, start, step), lambda done: F.struct(
+            done["at"].alias("at"), F.concat(acc["blocks"], F.array(done["hits"])).alias("blocks")))
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{hit_type}>").alias("blocks"))
+    starts = lambda m: F.when(F.size(m["found"]) > 0, F.sequence(F.lit(1), F.size(m["found"]), F.lit(_BLOCK))).otherwise(
+        F.array().cast("array<int>"))
+    return _once(matches, lambda m: F.aggregate(
+        starts(m), first, lambda acc, at: block(m, acc, at), lambda acc: F.flatten(acc["blocks"])))
 
 
 def _signatures(text: Column) -> Column:
@@ -138,8 +159,8 @@ def _signatures(text: Column) -> Column:
                  F.lit(keys.split("|")).alias("keys"), F.lit(priority).alias("priority"),
                  F.lit(confidence).alias("confidence"))
         for label, pattern, form, keys, priority, confidence in signature_rules()])
-    lower = F.lower(text)
-    gated = F.filter(rules, lambda r: lower.contains(r["form"]) & F.exists(r["keys"], lambda k: lower.contains(k)))
+    gated = _once(F.lower(text), lambda lower: F.filter(
+        rules, lambda r: lower.contains(r["form"]) & F.exists(r["keys"], lambda k: lower.contains(k))))
     hits = F.array_sort(F.flatten(F.transform(gated, lambda r: _hits(text, r))))
     start = F.struct(F.lit(0).alias("end1"), F.lit(0).alias("end2"), F.lit(0).alias("end3"),
                      F.array().cast("array<string>").alias("labels"), F.lit(1.0).alias("doubt"))
