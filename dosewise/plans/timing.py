@@ -152,7 +152,8 @@ def age_at_dose_histogram(sources: Sources, as_of) -> DataFrame:
 
 
 def _dated_numbered(sources: Sources, as_of) -> DataFrame:
-    ev = classified_course_events(sources, as_of).where(is_correct_administration())
+    # Numbering sorts whole rows, so the lists of doses are attached behind it.
+    ev = classified_course_events(sources, as_of).where(is_correct_administration()).drop("Doses")
     return number_administrations(ev).where(F.col("EventDate").isNotNull())
 
 
@@ -188,10 +189,8 @@ def short_interval_doses(sources: Sources, as_of) -> DataFrame:
     dose is the one it was numbered as. Within a folded row the first record is
     the only one whose previous record lies on another row.
     """
-    num = _dated_numbered(sources, as_of)
     k, s, n = F.col("CourseDoses"), F.col("Before"), F.col("Events")
-    # Ranks s+1 .. s+n map to dose positions min(rank, k). The first record
-    # (rank s+1) keeps the interval from PrevDate; the rest are same-day repeats.
+    # Ranks s+1 .. s+n map to dose positions min(rank, k).
     slots = F.transform(
         F.sequence(F.lit(1), k.cast("int")),
         lambda p: F.struct(
@@ -202,20 +201,23 @@ def short_interval_doses(sources: Sources, as_of) -> DataFrame:
             .alias("N"),
         ),
     )
-    per = num.withColumn("Slot", F.explode(F.filter(slots, lambda x: x["N"] > 0)))
-    first_pos = F.least(s + 1, k)
-    is_first_slot = F.col("Slot.Pos") == first_pos
-    first_rows = per.where(is_first_slot & F.col("PrevDate").isNotNull()).select(
-        "*", F.col("PrevDate").alias("From"), F.lit(1).cast("long").alias("Rows")
-    )
-    repeat_rows = per.select(
-        "*",
-        F.col("EventDate").alias("From"),
-        (F.col("Slot.N") - F.when(is_first_slot, 1).otherwise(0)).alias("Rows"),
-    ).where(F.col("Rows") > 0)
-    rows = first_rows.unionByName(repeat_rows)
-    rows = rows.withColumn("Dose", F.element_at("Doses", F.col("Slot.Pos"))).withColumn(
-        "DoseNumber", F.col("Dose.DoseNumber")
+
+    def intervals(slot):
+        # The first record (rank s+1) keeps the interval from PrevDate; the rest are same-day repeats.
+        first = F.when(slot["Pos"] == F.least(s + 1, k), 1).otherwise(0).cast("long")
+        return F.array(
+            F.struct(slot["Pos"].alias("Pos"), F.col("PrevDate").alias("From"),
+                     F.when(F.col("PrevDate").isNull(), 0).otherwise(first).alias("Rows")),
+            F.struct(slot["Pos"].alias("Pos"), F.col("EventDate").alias("From"), (slot["N"] - first).alias("Rows")),
+        )
+
+    kinds = F.flatten(F.transform(F.filter(slots, lambda x: x["N"] > 0), intervals))
+    doses = bounded_broadcast(courses(sources.schedule).select("VaccineName", "Doses"))
+    rows = (
+        _dated_numbered(sources, as_of)
+        .select(*COURSE_KEY, "EventDate", F.inline(F.filter(kinds, lambda x: x["Rows"] > 0)))
+        .join(doses, "VaccineName")
+        .withColumn("DoseNumber", F.element_at("Doses", F.col("Pos"))["DoseNumber"])
     )
     rows = rows.join(
         _dose_by_label(sources.schedule).select("VaccineName", "DoseNumber", F.col("Dose").alias("Rule")),

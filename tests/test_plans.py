@@ -30,3 +30,11 @@ def test_event_log_pushes_filters_and_prunes_columns(spark):
     assert obs_schemas and all("RecordedAt" not in line and "ObservationId" not in line for line in obs_schemas)
     # Role codes are matched by an equi-join, never by a nested loop over observations.
     assert "BroadcastNestedLoopJoin" not in p
+
+
+def test_short_intervals_sort_slim_rows_once(spark):
+    p = plan(jobs.short_interval_doses(spark, data_dir("sf0.001")))
+    sorts = [line for line in p.splitlines() if "Window [" in line]
+    assert len(sorts) == 1
+    rows = next(line for line in p[p.index(sorts[0]):].splitlines() if "Project [" in line)
+    assert "Doses#" not in rows.replace("CourseDoses#", "")
