@@ -4,7 +4,11 @@ Comparing all patients with each other is out of the question, and so is compari
 all who share one event: on a busy day thousands get the same vaccine. But two
 linked ids share at least two events, and among them some of each id's rarest ones.
 So each id posts pairs of its rare events, and only ids that meet in a pair are
-compared. Few strangers share two rare events, however many patients there are.
+compared. Few strangers share two rare events, however many patients there are, and
+most of those who do are told apart by a sketch of their events.
+
+Ids travel as numbers and events as hashes until then. Two events with one hash can
+only make more ids meet; links are decided by the events themselves.
 """
 
 from __future__ import annotations
@@ -23,12 +27,20 @@ LEAST_SHARED = 2
 MOST_PAIRED = 48
 
 
+def _event_sets(patients: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each active patient's distinct dated events, in one sorted list.
+
+    Events are gathered per id at once, so they are shuffled a single time.
+    """
+    ids = active(patients).select("LDSBusinessId").distinct()
+    event = F.concat_ws(" ", "ClinicalEffectiveDate", "CoreConceptId")
+    return (active(observations).where("ClinicalEffectiveDate IS NOT NULL").groupBy("LDSBusinessId")
+            .agg(F.array_sort(F.collect_set(event)).alias("Events")).join(ids, "LDSBusinessId", "left_semi"))
+
+
 def patient_events(patients: DataFrame, observations: DataFrame) -> DataFrame:
     """Each active patient's distinct dated events, written as date and code."""
-    ids = active(patients).select("LDSBusinessId").distinct()
-    event = F.concat_ws(" ", "ClinicalEffectiveDate", "CoreConceptId").alias("Event")
-    return (active(observations).where("ClinicalEffectiveDate IS NOT NULL").select("LDSBusinessId", event).distinct()
-            .join(ids, "LDSBusinessId", "left_semi"))
+    return _event_sets(patients, observations).select("LDSBusinessId", F.explode("Events").alias("Event"))
 
 
 def _least_shared(size: Column, min_overlap: float) -> Column:
@@ -36,14 +48,34 @@ def _least_shared(size: Column, min_overlap: float) -> Column:
     return F.greatest(F.lit(LEAST_SHARED), F.ceil(size * min_overlap - 1e-9))
 
 
+def _sketch(events: str) -> Column:
+    """64 bits, of which each event sets one."""
+    bit = lambda e: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(e), F.lit(64)).cast("int"))
+    return F.aggregate(events, F.lit(0).cast("long"), lambda bits, e: bits.bitwiseOR(bit(e)))
+
+
+def _can_be_linked(pairs: DataFrame, histories: DataFrame, min_overlap: float) -> DataFrame:
+    """Those of ``pairs`` whose sketches leave room for a link.
+
+    Each bit that only one of two ids has stands for an event that the other lacks.
+    """
+    side = lambda s: histories.select(F.col("Number").alias(s), F.size("Events").alias(f"Size_{s}"), F.col("Sketch").alias(f"Sketch_{s}"))
+    most = lambda s, o: F.col(f"Size_{s}") - F.bit_count(F.col(f"Sketch_{s}").bitwiseAND(F.bitwise_not(f"Sketch_{o}")))
+    shared = F.least(most("a", "b"), most("b", "a"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where((shared >= LEAST_SHARED) & (shared >= (F.col("Size_a") + F.col("Size_b") - shared) * min_overlap - 1e-9))
+            .select("a", "b"))
+
+
 def _meeting(histories: DataFrame, min_overlap: float) -> DataFrame:
-    """Pairs (a, b) of ids that can be linked: all that are, and few others.
+    """Pairs (a, b) of numbered ids that can be linked: all that are, and few others.
 
     Ordered from rare to common, the first two events that linked ids share have the
     rest of what they must share behind them, which bounds their place in either list.
     """
     size = F.size("Events")
-    posted = histories.select("Id", size.alias("Size"), F.explode("Events").alias("Event"))
+    posted = (histories.select(F.col("Number").alias("Id"), size.alias("Size"), F.explode("Events").alias("Event"))
+              .withColumn("Event", F.xxhash64("Event")))
     holders = posted.groupBy("Event").agg(F.count(F.lit(1)).alias("Holders")).where("Holders > 1")
     mine = Window.partitionBy("Id")
     at, shared = F.col("At"), F.col("Shared")
@@ -73,25 +105,29 @@ def duplicate_patient_links(patients: DataFrame, observations: DataFrame, min_ov
     the events that either has. Ids with exactly the same events are folded into one
     before any are compared.
     """
-    events = (patient_events(patients, observations).groupBy("LDSBusinessId")
-              .agg(F.array_sort(F.collect_list("Event")).alias("Events")).where(F.size("Events") >= LEAST_SHARED))
-    events = stored(events, "patient-events")
-    histories = stored(events.groupBy("Events").agg(F.min("LDSBusinessId").alias("Id"), F.count(F.lit(1)).alias("Ids")), "histories")
+    events = stored(_event_sets(patients, observations).where(F.size("Events") >= LEAST_SHARED), "patient-events")
+    histories = stored(
+        events.groupBy("Events").agg(F.min("LDSBusinessId").alias("Id"), F.count(F.lit(1)).alias("Ids"))
+        .withColumns({"Number": F.monotonically_increasing_id(), "Sketch": _sketch("Events")}), "histories")
 
-    side = lambda s: histories.select(F.col("Id").alias(s), F.col("Events").alias(f"Events_{s}"))
+    side = lambda s: histories.select(F.col("Number").alias(s), F.col("Events").alias(f"Events_{s}"))
     shared = F.size(F.array_intersect("Events_a", "Events_b"))
     overlap = F.col("Shared") / (F.size("Events_a") + F.size("Events_b") - F.col("Shared"))
+    pairs = _can_be_linked(_meeting(histories, min_overlap), histories, min_overlap)
     links = stored(
-        _meeting(histories, min_overlap).join(side("a"), "a").join(side("b"), "b").withColumn("Shared", shared)
+        pairs.join(side("a"), "a").join(side("b"), "b").withColumn("Shared", shared)
         .select("a", "b", "Shared", overlap.alias("Overlap")).where((F.col("Shared") >= LEAST_SHARED) & (F.col("Overlap") >= min_overlap)),
         "patient-links")
-    best = (links.select("Overlap", F.explode(F.array("a", "b")).alias("Id")).groupBy("Id").agg(F.max("Overlap").alias("BestOverlap")))
-    groups = connected_components(links).select(F.col("node").alias("Id"), F.col("component").alias("Group"))
+    best = (links.select("Overlap", F.explode(F.array("a", "b")).alias("Number")).groupBy("Number").agg(F.max("Overlap").alias("BestOverlap")))
+    groups = connected_components(links).select(F.col("node").alias("Number"), F.col("component").alias("Group"))
+    # Ids find their history by its digest, which is shorter than the history.
+    digest = F.unhex(F.sha2(F.to_json("Events"), 256)).alias("Digest")
     linked = (
-        histories.join(best, "Id", "left").join(groups, "Id", "left").where("Ids > 1 OR BestOverlap IS NOT NULL")
-        .select("Events", "Ids", "Id", F.coalesce("Group", "Id").alias("Group"),
+        histories.select("Number", "Id", "Ids", digest)
+        .join(best, "Number", "left").join(groups, "Number", "left").where("Ids > 1 OR BestOverlap IS NOT NULL")
+        .select("Digest", "Ids", "Id", F.coalesce("Group", "Number").alias("Group"),
                 F.when(F.col("Ids") > 1, F.lit(1.0)).otherwise(F.col("BestOverlap")).alias("BestOverlap"))
     )
     sizes = linked.groupBy("Group").agg(F.min("Id").alias("GroupId"), F.sum("Ids").alias("GroupSize"))
-    return (events.join(linked.select("Events", "Group", "BestOverlap"), "Events").join(sizes, "Group")
+    return (events.select("LDSBusinessId", digest).join(linked.select("Digest", "Group", "BestOverlap"), "Digest").join(sizes, "Group")
             .select("LDSBusinessId", "GroupId", "GroupSize", "BestOverlap"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -42,3 +43,19 @@ def test_links_are_those_of_all_pairs(spark, monkeypatch, least, paired):
 def test_no_links(spark):
     none = duplicates.duplicate_patient_links(spark.createDataFrame([], schemas.PATIENTS), spark.createDataFrame([], schemas.OBSERVATIONS))
     assert none.collect() == []
+
+
+def test_events_are_shuffled_once(spark):
+    empty = lambda schema: spark.createDataFrame([], schema)
+    plan = duplicates.patient_events(empty(schemas.PATIENTS), empty(schemas.OBSERVATIONS))._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert all(k.startswith("LDSBusinessId") and "," not in k for k in keys)
+
+
+def test_sketches_tell_strangers_apart(spark):
+    """Made-up histories: 1 and 2 share two of ten events, 1 and 3 eight."""
+    own = lambda n, shared: [f"e{i}" for i in range(shared)] + [f"{n}-{i}" for i in range(10 - shared)]
+    rows = spark.createDataFrame([(1, own(0, 10)), (2, own(2, 2)), (3, own(3, 8))], "Number long, Events array<string>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    found = duplicates._can_be_linked(pairs, rows.withColumn("Sketch", duplicates._sketch("Events")), 0.3)
+    assert [tuple(r) for r in found.collect()] == [(1, 3)]
