@@ -2,8 +2,10 @@
 
 import pytest
 
+from builders import AS_OF, D, sources
 from compare import data_dir
 from dosewise import jobs
+from dosewise.plans import timing
 
 HEADLINE = ["vaccine_events", "eligible_vaccinations", "vaccination_status_report", "course_events",
             "course_status_report", "due_now_list", "coverage_by_course"]
@@ -33,7 +35,8 @@ def test_event_log_pushes_filters_and_prunes_columns(spark):
 
 
 def test_short_intervals_sort_slim_rows_once(spark):
-    p = plan(jobs.short_interval_doses(spark, data_dir("sf0.001")))
+    doses = sources(spark, [("A", D("2023-11-01"), 0)], [("A", "IC_ADM", D("2024-01-15"), 0)], codes=["IC_ADM"])
+    p = plan(timing.short_interval_doses(doses, AS_OF))
     sorts = [line for line in p.splitlines() if "Window [" in line]
     assert len(sorts) == 1
     rows = next(line for line in p[p.index(sorts[0]):].splitlines() if "Project [" in line)
